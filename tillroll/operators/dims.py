@@ -20,8 +20,9 @@ MAX_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``dim`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    Only call this on a plain table scan or a cheap projection of one: the
-    check is a ``count()``, which Parquet answers from file metadata.
+    Only call this on a table scan or a cheap derivation of a small one: the
+    check is a ``count()``, which Parquet answers from file metadata for a
+    plain scan.
     """
     rows = dim.count()
     return F.broadcast(dim) if rows <= max_rows else dim

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import customers as c
 from tillroll.operators import orders as o
+from tillroll.operators import products as p
 from tillroll.operators.lines import order_lines
+from tillroll.session import shared_dir
 from tillroll.sources.tables import Shop
 
 
@@ -37,3 +40,79 @@ def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.late_arrival_report(_lines(spark, data_dir))
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    return c.customer_360(Shop(spark, data_dir).shoppers, _lines(spark, data_dir))
+
+
+def latest_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return c.latest_order(_lines(spark, data_dir))
+
+
+def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return c.revenue_by_country(Shop(spark, data_dir).shoppers, _lines(spark, data_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return c.repeat_purchase_rate(shop.shoppers, shop.headers)
+
+
+def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return c.signup_cohort_activity(shop.shoppers, shop.headers)
+
+
+def days_between_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return c.days_between_orders(Shop(spark, data_dir).headers)
+
+
+def first_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return c.first_order_per_customer(shop.shoppers, shop.headers)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    metrics = c.rfm_metrics(_lines(spark, data_dir)).checkpoint()
+    return c.rfm_scores(metrics)
+
+
+def product_insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return p.product_insights_report(shop.products, shop.items)
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return p.top_products_per_category(shop.products, shop.items)
+
+
+def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return p.monthly_category_revenue(Shop(spark, data_dir).products, _lines(spark, data_dir))
+
+
+def cancellation_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return p.cancellation_rate_by_category(Shop(spark, data_dir).products, _lines(spark, data_dir))
+
+
+def category_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return p.category_status_rollup(Shop(spark, data_dir).products, _lines(spark, data_dir))
+
+
+def weekly_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return p.weekly_category_pivot(Shop(spark, data_dir).products, _lines(spark, data_dir))
+
+
+def price_deviation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return p.price_deviation_report(shop.products, shop.items)
+
+
+def product_sales_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return p.product_sales_span(_lines(spark, data_dir))
+
+
+def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return p.category_revenue_trend(Shop(spark, data_dir).products, _lines(spark, data_dir))
