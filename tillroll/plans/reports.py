@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import customers as c
 from tillroll.operators import orders as o
 from tillroll.operators import products as p
+from tillroll.operators import profiling
+from tillroll.operators import quality as q
+from tillroll.operators.cleaning import clean_shop
 from tillroll.operators.lines import order_lines
-from tillroll.session import shared_dir
+from tillroll.session import output_dir, shared_dir
+from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import Shop
 
 
@@ -116,3 +120,33 @@ def product_sales_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.category_revenue_trend(Shop(spark, data_dir).products, _lines(spark, data_dir))
+
+
+def join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    cleaned = clean_shop(shop.shoppers, shop.headers, shop.items)
+    return q.join_counts(shop.shoppers, shop.products, shop.headers, shop.items, cleaned)
+
+
+def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return q.referential_integrity_report(shop.shoppers, shop.products, shop.headers, shop.items, shop.updates)
+
+
+def conflicting_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return q.conflicting_key_report({name: shop.table(name) for name in q.NATURAL_KEYS})
+
+
+def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return q.hot_key_report({"order_items": shop.items, "order_headers": shop.headers})
+
+
+def ingest_validation_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Profile the four raw tables and write the report as a Parquet table."""
+    shop = Shop(spark, data_dir)
+    out = out or output_dir(spark, "ingest_validation_report", data_dir)
+    report = profiling.ingest_validation_report({n: shop.table(n) for n in profiling.PROFILED_TABLES})
+    write_parquet(report.coalesce(1), out)
+    return spark.read.parquet(out)

@@ -7,6 +7,7 @@ outputs, staging copies and checkpoints go to.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 WORK_SUBDIR = "tillroll"
@@ -59,3 +59,14 @@ _LOCAL_DIRS: dict[str, str] = {}
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared folder, e.g. ``work_dir(spark, "marts")``."""
     return "/".join([shared_dir(spark), WORK_SUBDIR, *parts])
+
+
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The default output folder of ``job`` run over ``data_dir``.
+
+    Different input folders get different output folders, so runs over
+    different data never overwrite each other.
+    """
+    name = data_dir.rstrip("/").rsplit("/", 1)[-1] or "data"
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return work_dir(spark, job, f"{name}-{tag}")
