@@ -61,3 +61,22 @@ def read_published(spark: SparkSession, base: str, table: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"nothing published under {base}")
     return spark.read.parquet(version_path(base, table, version))
+
+
+def merge_into(spark: SparkSession, base: str, table: str, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Upsert ``incoming`` into the published ``table`` by ``keys`` and publish the result.
+
+    Stored rows whose key appears in ``incoming`` are replaced, the others kept.
+    The merged table is written as a new version and published atomically, so
+    running the same merge twice leaves the same rows.
+    """
+    version = new_version()
+    stored_version = current_version(spark, base)
+    merged = incoming
+    if stored_version is not None:
+        stored = spark.read.parquet(version_path(base, table, stored_version))
+        kept = stored.join(incoming.select(*keys).distinct(), keys, "left_anti")
+        merged = kept.unionByName(incoming)
+    write_version(merged, base, table, version)
+    mark_published(spark, base, version, [table])
+    return read_published(spark, base, table)
