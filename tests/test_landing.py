@@ -80,3 +80,35 @@ def test_edge_lines(spark):
     audit = {r["source_file"]: r for r in ld.landing_file_audit(landing).collect()}
     assert audit[f]["header_matches"] is False and audit[f]["data_lines"] == 7
     assert audit[g]["header_matches"] is True and audit[g]["accepted"] == 2 and audit[g]["rejected"] == 4
+
+
+def _nulls_low(v):
+    return (0, None) if v is None else (1, v)
+
+
+def test_upsert_landing_orders_matches_reference(spark, data_dir):
+    import tempfile
+
+    parsed, _ = _reference(spark, data_dir)
+    heads = spark.read.parquet(f"{data_dir}/order_headers.parquet").collect()
+    candidates = [
+        (r["order_id"], r["customer_id"], r["order_date"], r["status"], r["ingested_at"], "table", None)
+        for r in heads
+        if r["order_id"] is not None
+    ]
+    candidates += [
+        (v["order_id"], v["customer_id"], v["order_date"], v["status"], rec, "landing", no)
+        for f, sf, rec, no, line, reason, v, red in parsed
+        if f == "orders" and reason is None and not red and v["order_id"] is not None
+    ]
+    best = {}
+    for c in candidates:
+        key = (c[4], c[5] == "landing", _nulls_low(c[6]), _nulls_low(c[1]), _nulls_low(c[2]), _nulls_low(c[3]))
+        if c[0] not in best or key > best[c[0]][0]:
+            best[c[0]] = (key, c[:6])
+    expected = [v for _, v in best.values()]
+    base = tempfile.mkdtemp(prefix="upsert-")
+    got = rows_of_spark(jobs.upsert_landing_orders(spark, data_dir, base))
+    assert_same_rows(got, expected)
+    again = rows_of_spark(jobs.upsert_landing_orders(spark, data_dir, base))
+    assert_same_rows(again, expected)

@@ -172,3 +172,11 @@ SELECT CASE WHEN lag <= 1 THEN '0-1' WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THE
        COUNT(*) AS lines, SUM(revenue) AS revenue, CAST(MAX(lag) AS INTEGER) AS max_lag_days
 FROM l GROUP BY 1
 """
+
+
+REWRITE_LATE_PARTITIONS_SQL = f"""
+WITH {LINES_CTE}
+SELECT order_date, COUNT(*) AS lines, SUM(revenue) AS revenue,
+       bool_or(ingested_at >= TIMESTAMPTZ '2025-12-01 00:00:00+00') AS rewritten
+FROM lines GROUP BY order_date
+"""

@@ -80,3 +80,11 @@ def merge_into(spark: SparkSession, base: str, table: str, incoming: DataFrame,
     write_version(merged, base, table, version)
     mark_published(spark, base, version, [table])
     return read_published(spark, base, table)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run (staging copies only)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
