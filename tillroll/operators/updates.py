@@ -121,9 +121,6 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, COUNT(*) AS shipp
 FROM j GROUP BY 1
 """
 
-ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "price", "ingested_at"]
-
-
 def latest_item_versions(items: DataFrame) -> DataFrame:
     """The newest row of each line id: latest load, then larger quantity, price, order and product."""
     newest = F.max(F.struct("ingested_at", "quantity", "price", "order_id", "product_id")).alias("v")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tillroll.operators.dims import join_null_safe
+
 LOG = "_published"
 
 
@@ -66,7 +68,8 @@ def read_published(spark: SparkSession, base: str, table: str) -> DataFrame:
 def merge_into(spark: SparkSession, base: str, table: str, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert ``incoming`` into the published ``table`` by ``keys`` and publish the result.
 
-    Stored rows whose key appears in ``incoming`` are replaced, the others kept.
+    Stored rows whose key appears in ``incoming`` are replaced, the others kept;
+    a null key is a key value of its own.
     The merged table is written as a new version and published atomically, so
     running the same merge twice leaves the same rows.
     """
@@ -75,7 +78,7 @@ def merge_into(spark: SparkSession, base: str, table: str, incoming: DataFrame,
     merged = incoming
     if stored_version is not None:
         stored = spark.read.parquet(version_path(base, table, stored_version))
-        kept = stored.join(incoming.select(*keys).distinct(), keys, "left_anti")
+        kept = join_null_safe(stored, incoming.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(incoming)
     write_version(merged, base, table, version)
     mark_published(spark, base, version, [table])

@@ -14,11 +14,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins with
 # runtime sizes, splits skewed join partitions and merges small shuffle output.
+# Streaming state lives in RocksDB, off the JVM heap, so large state spills to disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 WORK_SUBDIR = "tillroll"

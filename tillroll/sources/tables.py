@@ -77,3 +77,7 @@ class Shop:
     @property
     def landing(self) -> DataFrame:
         return self.table("landing_csv")
+
+
+# Columns of the order lines table, in stored order.
+ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "price", "ingested_at"]
