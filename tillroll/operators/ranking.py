@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dims import join_null_safe
 
-DEFAULT_BUCKETS = 1000
+# Upper bound on slices, and distinct values aimed at per slice.
+MAX_BUCKETS = 1000
+VALUES_PER_BUCKET = 50_000
 
 
 def strict_rank(
@@ -29,23 +31,30 @@ def strict_rank(
     value: str,
     out: str,
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    max_buckets: int = MAX_BUCKETS,
+    values_per_bucket: int = VALUES_PER_BUCKET,
 ) -> DataFrame:
     """Add ``out`` = 1 + number of rows strictly before this row's value.
 
     Order is ``value`` ascending (or descending) with nulls first, so a null
     value gets rank 1 and every non-null value counts all nulls before it.
-    ``value`` must be numeric. Equal values share a rank.
+    ``value`` must be numeric. Equal values share a rank. The number of slices
+    grows with the number of distinct values, up to ``max_buckets``.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n")).checkpoint()
     nulls = counts.where(F.col(value).isNull()).agg(F.sum("__n")).first()[0] or 0
     non_null = counts.where(F.col(value).isNotNull()).withColumn(
         "__key", (-F.col(value) if descending else F.col(value)).cast("double")
     )
+    distinct = counts.count()
+    buckets = min(max_buckets, max(1, -(-distinct // values_per_bucket)))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(non_null.approxQuantile("__key", probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
-    splits = [float("-inf"), *cuts, float("inf")]
-    sliced = Bucketizer(splits=splits, inputCol="__key", outputCol="__slice").transform(non_null)
+    if cuts:
+        splits = [float("-inf"), *cuts, float("inf")]
+        sliced = Bucketizer(splits=splits, inputCol="__key", outputCol="__slice").transform(non_null)
+    else:
+        sliced = non_null.withColumn("__slice", F.lit(0.0))
 
     slice_rows = sliced.groupBy("__slice").agg(F.sum("__n").alias("__slice_n"))
     before_slice = slice_rows.select(
