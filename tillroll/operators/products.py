@@ -432,3 +432,35 @@ grid AS (
 fit AS (SELECT category, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept FROM grid GROUP BY category)
 SELECT category, slope, intercept, 30 * intercept + slope * 11385 AS forecast_30 FROM fit
 """
+
+
+def top_products_report(products: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best sellers by revenue with their rank."""
+    return top_products(products, items, n).select(
+        F.col("rank").cast("int").alias("rank"), "product_id", "product_name", money("revenue").alias("revenue")
+    )
+
+
+def category_revenue_report(products: DataFrame, items: DataFrame) -> DataFrame:
+    return category_revenue(products, items).select("category", money("revenue").alias("category_revenue"))
+
+
+UNSOLD_PRODUCTS_SQL = """
+SELECT p.product_id, p.product_name, p.category, p.price FROM products p
+WHERE p.product_id NOT IN (SELECT product_id FROM order_items WHERE product_id IS NOT NULL)
+"""
+
+TOP_PRODUCTS_SQL = """
+WITH tp AS (
+  SELECT p.product_id, p.product_name, SUM(i.quantity * i.price) AS revenue
+  FROM order_items i JOIN products p ON i.product_id = p.product_id GROUP BY p.product_id, p.product_name),
+r AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, product_id, product_name NULLS FIRST) AS INTEGER)
+           AS rank, product_id, product_name, revenue FROM tp)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+CATEGORY_REVENUE_SQL = """
+SELECT p.category, SUM(i.quantity * i.price) AS category_revenue
+FROM order_items i JOIN products p ON i.product_id = p.product_id GROUP BY p.category
+"""

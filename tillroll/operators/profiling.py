@@ -95,3 +95,28 @@ def _validation_sql() -> str:
 
 
 INGEST_VALIDATION_REPORT_SQL = _validation_sql()
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each table, repeats included."""
+    return reduce(
+        DataFrame.unionByName,
+        [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+         for n, df in tables.items()],
+    )
+
+
+def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Nulls per column (NaN is not null), one row per table and column."""
+    return ingest_validation_report(tables).select("table_name", "column_name", "data_type", "null_count")
+
+
+ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in PROFILED_TABLES
+)
+
+NULL_PROFILE_SQL = (
+    "SELECT table_name, column_name, data_type, null_count FROM ("
+    + INGEST_VALIDATION_REPORT_SQL
+    + ")"
+)

@@ -95,3 +95,26 @@ SELECT customer_id, order_id, order_item_id, order_date, revenue,
                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_spend
 FROM lines
 """
+
+
+def order_recency_rank(lines: DataFrame) -> DataFrame:
+    """Each line numbered 1..n within its customer, newest first."""
+    return customer_window_report(lines).select(
+        "customer_id", "order_id", "order_item_id", "order_date", "order_rank"
+    )
+
+
+def running_spend(lines: DataFrame) -> DataFrame:
+    """Each line with its customer's cumulative revenue, oldest first."""
+    return customer_window_report(lines).select(
+        "customer_id", "order_id", "order_item_id", "order_date", "revenue", "running_spend"
+    )
+
+
+ORDER_RECENCY_RANK_SQL = f"""
+SELECT customer_id, order_id, order_item_id, order_date, order_rank FROM ({CUSTOMER_WINDOW_REPORT_SQL})
+"""
+
+RUNNING_SPEND_SQL = f"""
+SELECT customer_id, order_id, order_item_id, order_date, revenue, running_spend FROM ({CUSTOMER_WINDOW_REPORT_SQL})
+"""

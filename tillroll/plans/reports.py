@@ -10,6 +10,7 @@ from tillroll.operators import orders as o
 from tillroll.operators import products as p
 from tillroll.operators import profiling
 from tillroll.operators import quality as q
+from tillroll.operators import windows as w
 from tillroll.operators.cleaning import clean_shop
 from tillroll.operators.lines import order_lines
 from tillroll.session import output_dir, shared_dir
@@ -150,3 +151,36 @@ def ingest_validation_report(spark: SparkSession, data_dir: str, out: str | None
     report = profiling.ingest_validation_report({n: shop.table(n) for n in profiling.PROFILED_TABLES})
     write_parquet(report.coalesce(1), out)
     return spark.read.parquet(out)
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return profiling.row_counts({n: shop.table(n) for n in profiling.PROFILED_TABLES})
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return profiling.null_profile({n: shop.table(n) for n in profiling.PROFILED_TABLES})
+
+
+def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return p.unsold_products(shop.products, shop.items)
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return p.top_products_report(shop.products, shop.items)
+
+
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return p.category_revenue_report(shop.products, shop.items)
+
+
+def order_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return w.order_recency_rank(_lines(spark, data_dir))
+
+
+def running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return w.running_spend(_lines(spark, data_dir))
