@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.landing import parse_feed
 
 ORDER_VERSION_COLUMNS = ["order_id", "customer_id", "order_date", "status", "loaded_at", "source"]
 
 
-def latest_order_versions(headers: DataFrame, landing: DataFrame) -> DataFrame:
+def latest_order_versions(headers: DataFrame, landed_orders: DataFrame) -> DataFrame:
     """One row per order id: the most recently loaded version among the order table and landed files.
 
+    ``landed_orders`` are the accepted records of the loaded order deliveries,
+    with their ``received_at`` and ``line_no``.
+
     Ties on load time go to the landed record, then to the larger line number,
     then to the greatest (customer_id, order_date, status), nulls lowest.
     """
@@ -26,8 +28,7 @@ def latest_order_versions(headers: DataFrame, landing: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("line_no"),
     )
     landed = (
-        parse_feed(landing, "orders")
-        .where(~F.col("redelivery") & F.col("reason").isNull() & F.col("order_id").isNotNull())
+        landed_orders.where(F.col("order_id").isNotNull())
         .select(
             "order_id",
             "customer_id",

@@ -8,6 +8,10 @@ deltas, makes a repeated run leave the same rows.
 
 Spark cannot overwrite a folder it is reading in the same job, so the new
 content of the touched buckets is staged first and copied over from there.
+Partitioned writes are preceded by a rebalance on the partition column:
+adaptive execution then writes each bucket or day from few tasks (splitting
+a large one) instead of having every task write a small file into every
+partition.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ def bucket_of(c: str) -> Column:
 
 
 def _write_buckets(df: DataFrame, path: str, overwrite: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("bucket").parquet(path)
+    df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("bucket").parquet(path)
 
 
 def _replace_buckets(spark: SparkSession, base: str, path: str, content: DataFrame) -> None:
@@ -146,12 +150,12 @@ def rewrite_late_partitions(
     shop = Shop(spark, data_dir)
     lines = order_lines(shop.headers, shop.items).select(*LINE_STORE_COLUMNS)
     late = F.col("ingested_at") >= _utc(cutoff)
-    lines.where(~late).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    lines.where(~late).hint("rebalance", "order_date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "order_date"
     ).parquet(path)
     days = lines.where(late).select("order_date").distinct()
     touched = lines.join(days, lines["order_date"].eqNullSafe(days["order_date"]), "left_semi")
-    touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path)
+    touched.hint("rebalance", "order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path)
     stored = spark.read.parquet(path)
     return stored.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("lines"),

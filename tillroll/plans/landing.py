@@ -6,12 +6,14 @@ bad record is never silently dropped and can be replayed after a fix.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.upserts import latest_order_versions
 from tillroll.plans.publish import merge_into
-from tillroll.session import output_dir
+from tillroll.session import output_dir, shared_dir
 from tillroll.sources import landing as ld
 from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import Shop
@@ -19,8 +21,8 @@ from tillroll.sources.tables import Shop
 
 def _load_feed(spark: SparkSession, data_dir: str, feed: str, out: str | None) -> DataFrame:
     out = out or output_dir(spark, f"parse_landing_{feed}", data_dir)
-    raw = Shop(spark, data_dir).landing
-    parsed = ld.parse_feed(raw, feed).where(~F.col("redelivery"))
+    shared_dir(spark)
+    parsed = ld.loaded_deliveries(Shop(spark, data_dir).landing, feed)
     write_parquet(
         parsed.where(F.col("reason").isNotNull()).select(
             "source_file", "line_no", F.lit(feed).alias("feed"), "reason", "line"
@@ -49,7 +51,15 @@ def parse_landing_customers(spark: SparkSession, data_dir: str, out: str | None
 def landing_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write every rejected landing record of the loaded deliveries as a table and return it."""
     out = out or output_dir(spark, "landing_quarantine", data_dir)
-    write_parquet(ld.landing_quarantine(Shop(spark, data_dir).landing), out)
+    shared_dir(spark)
+    landing = Shop(spark, data_dir).landing
+    parts = [
+        ld.loaded_deliveries(landing, feed)
+        .where(F.col("reason").isNotNull())
+        .select("source_file", "line_no", F.lit(feed).alias("feed"), "reason", "line")
+        for feed in ld.FEEDS
+    ]
+    write_parquet(reduce(DataFrame.unionByName, parts), out)
     return spark.read.parquet(out)
 
 
@@ -60,8 +70,12 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_landing_orders(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Merge landed orders into the order table, newest load of each order winning."""
     base = base or output_dir(spark, "upsert_landing_orders", data_dir)
+    shared_dir(spark)
     shop = Shop(spark, data_dir)
-    quarantine = ld.landing_quarantine(shop.landing).where(F.col("feed") == "orders")
+    parsed = ld.loaded_deliveries(shop.landing, "orders")
+    quarantine = parsed.where(F.col("reason").isNotNull()).select(
+        "source_file", "line_no", F.lit("orders").alias("feed"), "reason", "line"
+    )
     write_parquet(quarantine, f"{base}/quarantine")
-    current = latest_order_versions(shop.headers, shop.landing)
+    current = latest_order_versions(shop.headers, parsed.where(F.col("reason").isNull()))
     return merge_into(spark, base, "orders", current, ["order_id"])

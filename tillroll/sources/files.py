@@ -54,11 +54,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_partitioned(df: DataFrame, path: str, by: str | list[str], fmt: str = "csv", mode: str = "overwrite") -> None:
     """One folder per distinct value of ``by``; a null value gets Spark's default-partition folder.
 
-    With the session's ``partitionOverwriteMode`` left static, an overwrite
-    replaces the whole target, so stale partitions disappear.
+    The overwrite is static, so it replaces the whole target and stale
+    partitions disappear. A rebalance on the partition columns lets adaptive
+    execution write each partition from few tasks, splitting large ones.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*cols)
+    writer = df.hint("rebalance", *cols).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*cols)
     if fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
     elif fmt == "parquet":

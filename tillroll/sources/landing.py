@@ -86,16 +86,18 @@ def field_value(token: Column) -> Column:
 
 
 def deliveries(landing: DataFrame) -> DataFrame:
-    """One row per delivery (file, arrival): feed, header, and whether it is a redelivery."""
+    """One row per delivery (file, arrival): feed, header, header field names, redelivery flag."""
     per_delivery = landing.groupBy("source_file", "received_at").agg(
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line")
     )
     first = Window.partitionBy("source_file").orderBy("received_at")
+    header = strip_cr(F.regexp_replace("header_line", f"^{_BOM}", ""))
     return per_delivery.select(
         "source_file",
         "received_at",
         F.try_element_at(F.split("source_file", "/"), F.lit(2)).alias("feed"),
-        strip_cr(F.regexp_replace("header_line", f"^{_BOM}", "")).alias("header"),
+        header.alias("header"),
+        F.transform(split_fields(header), field_value).alias("header_names"),
         (F.row_number().over(first) > 1).alias("redelivery"),
     )
 
@@ -127,6 +129,11 @@ def parse_feed(landing: DataFrame, feed: str) -> DataFrame:
     heads = deliveries(rows)
     text = strip_cr(F.col("line"))
     data = rows.where(F.col("line_no") > 1).join(heads, ["source_file", "received_at"])
+    parallelism = landing.sparkSession.sparkContext.defaultParallelism
+    if landing.rdd.getNumPartitions() < parallelism:
+        # A few large landing files arrive as few splits; spread the parsing.
+        data = data.repartition(parallelism)
+    # Each line is tokenised once; the typed columns below only index into the tokens.
     data = data.where(
         (F.trim(text) != "") & (F.regexp_replace(text, f"^{_BOM}", "") != F.col("header"))
     ).select(
@@ -135,16 +142,15 @@ def parse_feed(landing: DataFrame, feed: str) -> DataFrame:
         "received_at",
         "redelivery",
         "line",
-        text.alias("text"),
-        split_fields(F.col("header")).alias("header_tokens"),
+        "header_names",
+        text.rlike(WELL_FORMED).alias("well_formed"),
+        split_fields(text).alias("tokens"),
     )
-    names = F.transform("header_tokens", lambda t: field_value(t))
-    tokens = split_fields(F.col("text"))
-    shaped = F.col("text").rlike(WELL_FORMED) & (F.size(tokens) == F.size("header_tokens"))
+    shaped = F.col("well_formed") & (F.size("tokens") == F.size("header_names"))
     typed_cols, checks = [], []
     for name, dtype in FEEDS[feed]:
-        pos = F.array_position(names, name)
-        raw = F.when(shaped & (pos > 0), field_value(F.try_element_at(tokens, pos.cast("int"))))
+        pos = F.array_position("header_names", name)
+        raw = F.when(shaped & (pos > 0), field_value(F.try_element_at("tokens", pos.cast("int"))))
         typed, ok = _parses(raw, dtype)
         typed_cols.append((name, dtype, typed))
         checks.append(ok)
@@ -165,6 +171,15 @@ def parse_feed(landing: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def loaded_deliveries(landing: DataFrame, feed: str) -> DataFrame:
+    """Parsed lines of the earliest delivery of each ``feed`` file, checkpointed.
+
+    Accepted and rejected lines are both taken from this one result; the
+    checkpoint keeps the parse from being evaluated once per output.
+    """
+    return parse_feed(landing, feed).where(~F.col("redelivery")).checkpoint()
+
+
 def parse_landing(landing: DataFrame, feed: str) -> DataFrame:
     """Accepted records of the earliest delivery of each ``feed`` file, typed."""
     return (

@@ -17,6 +17,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write (or rewrite) the rows of one micro-batch as partition ``batch=<batch_id>``."""
     (
         df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
