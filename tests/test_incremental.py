@@ -22,3 +22,63 @@ def test_rewrite_late_partitions(spark, data_dir, duck):
     base = tempfile.mkdtemp(prefix="late-")
     assert_matches_sql(incremental.rewrite_late_partitions(spark, data_dir, base), duck,
                        orders.REWRITE_LATE_PARTITIONS_SQL)
+
+
+def _files_by_partition(root):
+    import os
+
+    out = {}
+    for d in sorted(os.listdir(root)):
+        if "=" in d:
+            folder = os.path.join(root, d)
+            out[d] = sorted((f, os.stat(os.path.join(folder, f)).st_mtime_ns) for f in os.listdir(folder))
+    return out
+
+
+def test_only_touched_days_are_rewritten(spark, sf001):
+    from pyspark.sql import functions as F
+
+    base = tempfile.mkdtemp(prefix="late-")
+    path = f"{base}/lines"
+    incremental.store_lines_before(spark, sf001, path)
+    before = _files_by_partition(path)
+    incremental.rewrite_touched_days(spark, sf001, path)
+    after = _files_by_partition(path)
+    stored = spark.read.parquet(path)
+    late_days = {
+        f"order_date={r[0] if r[0] is not None else '__HIVE_DEFAULT_PARTITION__'}"
+        for r in stored.where(F.col("ingested_at") >= F.lit("2025-12-01").cast("timestamp"))
+        .select("order_date").distinct().collect()
+    }
+    assert late_days
+    for part, files in before.items():
+        if part not in late_days:
+            assert after[part] == files, part
+    for part in late_days & before.keys():
+        assert after[part] != before[part], part
+
+
+def test_only_touched_buckets_are_rewritten(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tillroll.sources.tables import Shop
+
+    base = tempfile.mkdtemp(prefix="inc-")
+    # A late cutoff leaves few changed orders, so most buckets must stay as written.
+    since = "2026-02-01 00:00:00"
+    incremental.first_load(spark, sf001, base, cutoff=since)
+    before = _files_by_partition(f"{base}/order_mart")
+    incremental.apply_load(spark, sf001, base, since=since)
+    after = _files_by_partition(f"{base}/order_mart")
+    shop = Shop(spark, sf001)
+    late = F.col("ingested_at") >= F.lit(since).cast("timestamp")
+    changed = (
+        shop.headers.where(late).select("order_id").unionByName(shop.items.where(late).select("order_id"))
+        .where(F.col("order_id").isNotNull())
+        .select(incremental.bucket_of("order_id").alias("b")).distinct().collect()
+    )
+    touched = {f"bucket={r['b']}" for r in changed}
+    assert touched and len(touched) < len(before)
+    for part, files in before.items():
+        if part not in touched:
+            assert after[part] == files, part

@@ -137,25 +137,50 @@ LINE_STORE_COLUMNS = [
 ]
 
 
+def _store_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return order_lines(shop.headers, shop.items).select(*LINE_STORE_COLUMNS)
+
+
+def store_lines_before(spark: SparkSession, data_dir: str, path: str, cutoff: str = LATE_CUTOFF) -> None:
+    """First run: store the lines whose item loaded before ``cutoff``, one partition per order day."""
+    lines = _store_lines(spark, data_dir)
+    (
+        lines.where(F.col("ingested_at") < _utc(cutoff))
+        .hint("rebalance", "order_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("order_date")
+        .parquet(path)
+    )
+
+
+def rewrite_touched_days(spark: SparkSession, data_dir: str, path: str, since: str = LATE_CUTOFF) -> None:
+    """Second run: rebuild only the order days that lines loaded at or after ``since`` fall on.
+
+    Each touched day is rebuilt from all of its lines, so running this twice
+    gives the same stored copy.
+    """
+    lines = _store_lines(spark, data_dir)
+    days = lines.where(F.col("ingested_at") >= _utc(since)).select("order_date").distinct()
+    touched = lines.join(days, lines["order_date"].eqNullSafe(days["order_date"]), "left_semi")
+    (
+        touched.hint("rebalance", "order_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("order_date")
+        .parquet(path)
+    )
+
+
 def rewrite_late_partitions(
     spark: SparkSession, data_dir: str, base: str | None = None, cutoff: str = LATE_CUTOFF
 ) -> DataFrame:
-    """Store lines by order day, then rewrite only the days that late-loaded lines touch.
-
-    Each touched day is rebuilt from all of its lines, so running the second
-    step twice gives the same stored copy.
-    """
+    """Store lines by order day, rewrite the days late lines touch, and report every stored day."""
     base = base or output_dir(spark, "rewrite_late_partitions", data_dir)
     path = f"{base}/lines"
-    shop = Shop(spark, data_dir)
-    lines = order_lines(shop.headers, shop.items).select(*LINE_STORE_COLUMNS)
-    late = F.col("ingested_at") >= _utc(cutoff)
-    lines.where(~late).hint("rebalance", "order_date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "order_date"
-    ).parquet(path)
-    days = lines.where(late).select("order_date").distinct()
-    touched = lines.join(days, lines["order_date"].eqNullSafe(days["order_date"]), "left_semi")
-    touched.hint("rebalance", "order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path)
+    store_lines_before(spark, data_dir, path, cutoff)
+    rewrite_touched_days(spark, data_dir, path, cutoff)
     stored = spark.read.parquet(path)
     return stored.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -91,3 +91,45 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
+
+
+UPSERT_BUCKETS = 64
+
+
+def upsert_buckets(
+    spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], buckets: int = UPSERT_BUCKETS
+) -> None:
+    """Upsert ``incoming`` by ``keys`` into a table stored in hash buckets of its keys.
+
+    Only buckets that hold an incoming key are rewritten (dynamic partition
+    overwrite), so the cost follows the size of the change, not of the table.
+    The new content of those buckets is staged first, because Spark cannot
+    overwrite a folder it is reading. Each incoming row carries the full new
+    state of its key, so repeating an upsert leaves the same rows.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    staging = f"{path.rstrip('/')}_staging/{new_version()}"
+    # Evaluate the incoming rows once; they are read twice below.
+    incoming.withColumn("bucket", bucket).write.parquet(f"{staging}/incoming")
+    fresh = spark.read.parquet(f"{staging}/incoming")
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        stored = None
+    content = fresh
+    if stored is not None:
+        touched = fresh.select("bucket").distinct()
+        kept = join_null_safe(
+            stored.join(touched, "bucket", "left_semi"), fresh.select(*keys).distinct(), keys, "left_anti"
+        )
+        content = kept.unionByName(fresh)
+    content.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{staging}/content")
+    (
+        spark.read.parquet(f"{staging}/content")
+        .hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+    remove_own_folder(spark, staging)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import money, safe_ratio
 from tillroll.operators.lines import order_lines
-from tillroll.plans.publish import merge_into, read_published
+from tillroll.plans.publish import merge_into, read_published, upsert_buckets
 from tillroll.sources import landing as ld
 from tillroll.sources.tables import ITEM_COLUMNS, SCHEMAS
 from tillroll.streaming.sinks import read_batches, write_batch
@@ -40,12 +40,23 @@ def _start(df_writer, checkpoint: str, available_now: bool = True) -> StreamingQ
 
 
 def _upsert(base: str, table: str, keys: list[str]):
+    """Replace the published result by key; for small results (a row per status or hour)."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_into(batch.sparkSession, base, table, batch, keys)
 
     return sink
 
 
+def _upsert_buckets(path: str, keys: list[str]):
+    """Upsert changed keys into a bucketed table; for results with a row per customer or order."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_buckets(batch.sparkSession, path, batch, keys)
+
+    return sink
+
+
 # Revenue by status ---------------------------------------------------------
 
 
@@ -80,13 +91,13 @@ def start_customer_spend(items: DataFrame, headers: DataFrame, out: str, checkpo
         F.max("order_date").alias("last_order_date"),
     )
     return _start(
-        spend.writeStream.outputMode("update").foreachBatch(_upsert(out, "customer_spend", ["customer_id"])),
+        spend.writeStream.outputMode("update").foreachBatch(_upsert_buckets(f"{out}/customer_spend", ["customer_id"])),
         checkpoint,
     )
 
 
 def read_customer_spend(spark: SparkSession, out: str) -> DataFrame:
-    t = read_published(spark, out, "customer_spend")
+    t = spark.read.parquet(f"{out}/customer_spend")
     return t.select("customer_id", money("spend").alias("spend"), "lines", "last_order_date")
 
 
@@ -145,12 +156,13 @@ def start_order_status_state(updates: DataFrame, out: str, checkpoint: str) -> S
         .select("order_id", F.col("s.status").alias("status"), F.col("s.updated_at").alias("updated_at"), "events")
     )
     return _start(
-        state.writeStream.outputMode("update").foreachBatch(_upsert(out, "order_status", ["order_id"])), checkpoint
+        state.writeStream.outputMode("update").foreachBatch(_upsert_buckets(f"{out}/order_status", ["order_id"])),
+        checkpoint,
     )
 
 
 def read_order_status_state(spark: SparkSession, out: str) -> DataFrame:
-    return read_published(spark, out, "order_status").select("order_id", "status", "updated_at", "events")
+    return spark.read.parquet(f"{out}/order_status").select("order_id", "status", "updated_at", "events")
 
 
 # Hourly status changes ---------------------------------------------------------
