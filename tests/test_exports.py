@@ -28,7 +28,7 @@ def test_customer_window_report_survives_repartitioning(spark, sf001):
     shop = Shop(spark, sf001)
     lines = order_lines(shop.headers, shop.items)
     a = customer_window_report(lines).select("order_item_id", "order_id", "order_rank", "running_spend")
-    b = customer_window_report(lines.repartition(13, "order_item_id")).select(
+    b = customer_window_report(lines.repartition(13, "order_item_id"), partitions=29).select(
         "order_item_id", "order_id", "order_rank", "running_spend"
     )
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -67,3 +67,35 @@ def test_partition_pruning_on_status(spark, sf001):
     by_status = exports.read_export(spark, out)["csv_by_status"].where(F.col("status") == "SHIPPED")
     plan = by_status._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "SHIPPED" in plan
+
+
+def test_customer_window_report_splits_one_customer_over_partitions(spark):
+    from tillroll.operators.windows import customer_window_report
+
+    # Made-up lines: one customer with many lines (some sharing a day, some
+    # without revenue or date) next to a few small customers.
+    rows = [("C0", f"O{i // 3:04d}", f"I{i:05d}", None if i % 97 == 0 else f"2025-{1 + i % 12:02d}-{1 + i % 28:02d}",
+             None if i % 11 == 0 else i % 50) for i in range(600)]
+    rows += [("C1", "O9", "I9", "2025-03-01", 5), (None, "O8", "I8", None, None), ("C2", "O7", None, "2025-01-01", 3)]
+    df = spark.createDataFrame(rows, "customer_id string, order_id string, order_item_id string, order_date string, "
+                                     "revenue int").selectExpr(
+        "customer_id", "order_id", "order_item_id", "CAST(order_date AS DATE) AS order_date",
+        "CAST(revenue AS DECIMAL(23,2)) AS revenue")
+    got = {(r["order_item_id"], r["customer_id"]): r for r in customer_window_report(df, partitions=16).collect()}
+    by_customer = {}
+    for r in df.collect():
+        by_customer.setdefault(r["customer_id"], []).append(r)
+    for cust, items in by_customer.items():
+        def key(r):
+            return (r["order_date"] is not None, r["order_date"] or 0, r["order_id"],
+                    r["order_item_id"] is not None, r["order_item_id"] or "",
+                    r["revenue"] is not None, r["revenue"] or 0)
+        items.sort(key=key)
+        total, seen_priced = 0, False
+        for pos, r in enumerate(items, start=1):
+            if r["revenue"] is not None:
+                total += r["revenue"]
+                seen_priced = True
+            out = got[(r["order_item_id"], cust)]
+            assert out["order_rank"] == len(items) - pos + 1
+            assert out["running_spend"] == (total if seen_priced else None)

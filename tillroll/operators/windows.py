@@ -1,19 +1,23 @@
 """Customer history windows: recency rank and running spend of every line.
 
 A plain ``Window.partitionBy("customer_id")`` would sort all lines of one
-customer in one task; the reseller account alone holds a sizeable share of all
-orders. Both values are therefore computed in two levels:
-
-1. lines are summed per (customer, order day), and a window over those day
-   totals (at most one row per calendar day of a customer) gives, for every
-   day, the lines and revenue of the customer's earlier days;
-2. a window partitioned by (customer, order day) numbers and sums the lines
-   within the day, and the day offsets are added.
-
-Both orders used are total on the output columns: ascending by date (nulls
-first), order id, line id and revenue (nulls first) for the running spend,
-and exactly the reverse for the rank, so rank = lines of the customer minus
-ascending position plus one.
+customer in one task, and one account can hold a large share of all lines.
+The values are therefore computed as distributed prefix sums:
+
+1. the lines are range-partitioned on the full sort key (customer, then date,
+   order, line and revenue), which splits even the largest customer over many
+   partitions, and each line keeps the id of its partition; the result is
+   checkpointed so that the partition ids cannot change on recomputation;
+2. per (partition, customer) the lines, revenue and priced lines are summed,
+   a table of about one row per customer plus one per partition, and a window
+   over it gives each (partition, customer) the totals of the customer's
+   earlier partitions;
+3. a window partitioned by (partition, customer), never larger than one range
+   partition, numbers and sums the lines, and the offsets are added.
+
+The ascending order used (date and revenue nulls first) is total on the
+output columns, and the rank's order is its exact reverse, so rank = lines of
+the customer minus ascending position plus one.
 """
 
 from __future__ import annotations
@@ -23,55 +27,54 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money
 from tillroll.operators.dims import join_null_safe
+from tillroll.session import shared_dir
 
-WINDOW_COLUMNS = [
-    "customer_id",
-    "order_id",
-    "order_item_id",
-    "order_date",
-    "revenue",
-    "order_rank",
-    "running_spend",
-]
+# The running-spend order of a customer's lines, all ascending with nulls first.
+SORT_KEYS = ["customer_id", "order_date", "order_id", "order_item_id", "revenue"]
 
 
-def customer_window_report(lines: DataFrame) -> DataFrame:
+def _ascending(keys: list[str]) -> list:
+    return [F.col(k).asc_nulls_first() for k in keys]
+
+
+def customer_window_report(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every line with its recency rank in the customer and the customer's running spend."""
-    base = lines.select("customer_id", "order_id", "order_item_id", "order_date", "revenue")
-    days = base.groupBy("customer_id", "order_date").agg(
-        F.count(F.lit(1)).alias("day_lines"),
-        F.sum("revenue").alias("day_spend"),
-        F.count("revenue").alias("day_priced"),
+    spark = lines.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        lines.select("customer_id", "order_id", "order_item_id", "order_date", "revenue")
+        .repartitionByRange(n, *_ascending(SORT_KEYS))
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
+    )
+    per_part = ranged.groupBy("part", "customer_id").agg(
+        F.count(F.lit(1)).alias("part_lines"),
+        F.sum("revenue").alias("part_spend"),
+        F.count("revenue").alias("part_priced"),
     )
     by_customer = Window.partitionBy("customer_id")
-    earlier = by_customer.orderBy(F.col("order_date").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select(
+    earlier = by_customer.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "part",
         "customer_id",
-        "order_date",
-        F.coalesce(F.sum("day_lines").over(earlier), F.lit(0)).alias("lines_before"),
-        F.sum("day_spend").over(earlier).alias("spend_before"),
-        F.coalesce(F.sum("day_priced").over(earlier), F.lit(0)).alias("priced_before"),
-        F.sum("day_lines").over(by_customer).alias("customer_lines"),
-    )
-    within_day = Window.partitionBy("customer_id", "order_date").orderBy(
-        F.col("order_id").asc_nulls_first(),
-        F.col("order_item_id").asc_nulls_first(),
-        F.col("revenue").asc_nulls_first(),
+        F.coalesce(F.sum("part_lines").over(earlier), F.lit(0)).alias("lines_before"),
+        F.sum("part_spend").over(earlier).alias("spend_before"),
+        F.coalesce(F.sum("part_priced").over(earlier), F.lit(0)).alias("priced_before"),
+        F.sum("part_lines").over(by_customer).alias("customer_lines"),
     )
-    upto = within_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = join_null_safe(base, offsets, ["customer_id", "order_date"]).select(
-        *base.columns,
-        "lines_before",
-        "spend_before",
-        "priced_before",
-        "customer_lines",
-        F.row_number().over(within_day).alias("pos_in_day"),
-        F.sum("revenue").over(upto).alias("spend_in_day"),
-        F.count("revenue").over(upto).alias("priced_in_day"),
+    within = Window.partitionBy("part", "customer_id").orderBy(*_ascending(SORT_KEYS[1:]))
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select(
+        "*",
+        F.row_number().over(within).alias("pos"),
+        F.sum("revenue").over(upto).alias("spend_upto"),
+        F.count("revenue").over(upto).alias("priced_upto"),
     )
-    position = F.col("lines_before") + F.col("pos_in_day")
-    priced = F.col("priced_before") + F.col("priced_in_day")
-    spend = F.coalesce(F.col("spend_before"), F.lit(0)) + F.coalesce(F.col("spend_in_day"), F.lit(0))
+    ranked = join_null_safe(local, offsets, ["part", "customer_id"])
+    position = F.col("lines_before") + F.col("pos")
+    priced = F.col("priced_before") + F.col("priced_upto")
+    spend = F.coalesce(F.col("spend_before"), F.lit(0)) + F.coalesce(F.col("spend_upto"), F.lit(0))
     return ranked.select(
         "customer_id",
         "order_id",

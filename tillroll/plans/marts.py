@@ -7,7 +7,7 @@ it wrote, so the caller's action does not recompute the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import any_null
@@ -26,24 +26,21 @@ CLEAN_REPORT_SCHEMA = (
 def clean_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clean shoppers, orders and lines, write them as Parquet, and report what each step removed.
 
-    Input rows and null-key rows are counted while the cleaned table is written
-    (an observation on the same scan), and output rows from the written files.
+    Input and null-key rows come from one small aggregation over the raw table
+    (only the key columns are read), output rows from the written files.
     """
     out = out or output_dir(spark, "clean_tables", data_dir)
     shop = Shop(spark, data_dir)
     rows = []
     for name, keys in CLEAN_KEYS.items():
-        seen = Observation(f"clean_{name}")
-        raw = shop.table(name).observe(
-            seen,
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if(any_null(*keys)).alias("null_key_rows"),
-        )
+        raw = shop.table(name)
+        counts = raw.agg(
+            F.count(F.lit(1)).alias("rows_in"), F.count_if(any_null(*keys)).alias("null_key_rows")
+        ).first()
         write_parquet(clean(raw, keys), f"{out}/{name}")
-        metrics = seen.get
         rows_out = spark.read.parquet(f"{out}/{name}").count()
-        dropped = metrics["rows_in"] - metrics["null_key_rows"] - rows_out
-        rows.append((name, metrics["rows_in"], metrics["null_key_rows"], dropped, rows_out))
+        dropped = counts["rows_in"] - counts["null_key_rows"] - rows_out
+        rows.append((name, counts["rows_in"], counts["null_key_rows"], dropped, rows_out))
     return spark.createDataFrame(rows, CLEAN_REPORT_SCHEMA)
 
 
