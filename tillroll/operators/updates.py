@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import month_start, status_is, utc_date
+from tillroll.session import shared_dir
 
 
 def applied_events(updates: DataFrame) -> DataFrame:
@@ -59,16 +60,41 @@ WHERE b.rn = 1
 """
 
 
-def status_transition_counts(updates: DataFrame) -> DataFrame:
+def status_transition_counts(updates: DataFrame, partitions: int | None = None) -> DataFrame:
     """Counts of (previous status, status) over consecutive events of each order.
 
-    The window is per order, whose events are few; copies are removed first.
+    Events are range-partitioned on (order, update time, event id), so even an
+    order with a huge number of events is spread over several partitions, and
+    checkpointed so the partition ids stay fixed. Inside a partition the
+    previous event is a window lag; for the first event of an order in a
+    partition it is the order's last event in the nearest earlier partition,
+    found in a table of one row per (partition, order).
     """
-    w = Window.partitionBy("order_id").orderBy("updated_at", "event_id")
-    moves = applied_events(updates).select(
-        "order_id", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status")
+    spark = updates.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    events = (
+        applied_events(updates)
+        .select("order_id", "updated_at", "event_id", "status")
+        .repartitionByRange(n, "order_id", "updated_at", "event_id")
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = Window.partitionBy("part", "order_id").orderBy("updated_at", "event_id")
+    moves = events.select(
+        "part", "order_id", "status", F.lag("status").over(local).alias("prev"), F.row_number().over(local).alias("k")
+    )
+    last_in_part = events.groupBy("part", "order_id").agg(
+        F.max(F.struct("updated_at", "event_id", "status")).alias("last")
+    )
+    carried = last_in_part.select(
+        "part",
+        "order_id",
+        F.lag(F.col("last.status")).over(Window.partitionBy("order_id").orderBy("part")).alias("carried"),
     )
-    return moves.groupBy("from_status", "to_status").agg(
+    joined = moves.join(carried, ["part", "order_id"], "left")
+    from_status = F.when(F.col("k") == 1, F.col("carried")).otherwise(F.col("prev"))
+    return joined.groupBy(from_status.alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("order_id").alias("orders")
     )
 
