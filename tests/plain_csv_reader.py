@@ -1,4 +1,4 @@
-"""A plain-Python reading of landing lines, written from the rules alone, used as a test oracle."""
+"""A plain-Python reading of landing lines, written from the parsing rules alone, to check the Spark parser."""
 
 from __future__ import annotations
 

@@ -3,13 +3,13 @@ import datetime as dt
 import pytest
 
 from tests.compare import assert_same_rows, rows_of_spark
-from tests.landing_reference import FEEDS, parse_rows
+from tests.plain_csv_reader import FEEDS, parse_rows
 from tillroll.plans import landing as jobs
 from tillroll.sources import landing as ld
 from tillroll.sources.tables import LANDING_CSV_SCHEMA
 
 
-def _reference(spark, data_dir):
+def _plain_read(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/landing_csv.parquet").select(
         "source_file", "line_no", "line", "received_at"
     ).collect()
@@ -17,8 +17,8 @@ def _reference(spark, data_dir):
 
 
 @pytest.mark.parametrize("feed", list(FEEDS))
-def test_parse_matches_reference(spark, data_dir, feed):
-    parsed, _ = _reference(spark, data_dir)
+def test_parse_matches_plain_read(spark, data_dir, feed):
+    parsed, _ = _plain_read(spark, data_dir)
     expected = [
         (sf, no, *[v[n] for n, _ in FEEDS[feed]])
         for f, sf, rec, no, line, reason, v, redelivery in parsed
@@ -29,14 +29,14 @@ def test_parse_matches_reference(spark, data_dir, feed):
     assert_same_rows(rows_of_spark(job(spark, data_dir)), expected)
 
 
-def test_quarantine_matches_reference(spark, data_dir):
-    parsed, _ = _reference(spark, data_dir)
+def test_quarantine_matches_plain_read(spark, data_dir):
+    parsed, _ = _plain_read(spark, data_dir)
     expected = [(sf, no, f, reason, line) for f, sf, rec, no, line, reason, v, red in parsed if reason and not red]
     assert_same_rows(rows_of_spark(jobs.landing_quarantine(spark, data_dir)), expected)
 
 
-def test_audit_matches_reference(spark, data_dir):
-    _, audit = _reference(spark, data_dir)
+def test_audit_matches_plain_read(spark, data_dir):
+    _, audit = _plain_read(spark, data_dir)
     assert_same_rows(rows_of_spark(jobs.landing_file_audit(spark, data_dir)), audit)
 
 
@@ -86,10 +86,10 @@ def _nulls_low(v):
     return (0, None) if v is None else (1, v)
 
 
-def test_upsert_landing_orders_matches_reference(spark, data_dir):
+def test_upsert_landing_orders_matches_plain_read(spark, data_dir):
     import tempfile
 
-    parsed, _ = _reference(spark, data_dir)
+    parsed, _ = _plain_read(spark, data_dir)
     heads = spark.read.parquet(f"{data_dir}/order_headers.parquet").collect()
     candidates = [
         (r["order_id"], r["customer_id"], r["order_date"], r["status"], r["ingested_at"], "table", None)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import money, safe_ratio, utc_date
 from tillroll.operators.dims import join_null_safe
 
-# Shared CTE for the reference SQL below: every (line, header) pair.
+# Shared CTE for the SQL below: every (line, header) pair.
 LINES_CTE = """
 lines AS (
   SELECT h.order_id, h.customer_id, h.order_date, h.status,

@@ -13,12 +13,18 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins with
-# runtime sizes, splits skewed join partitions and merges small shuffle output.
-# Streaming state lives in RocksDB, off the JVM heap, so large state spills to disk.
+# runtime sizes, splits skewed join partitions and merges small shuffle output
+# towards the advisory size; scans read splits of the same size. Streaming state
+# lives in RocksDB, off the JVM heap, so large state spills to disk. On a large
+# cluster set spark.sql.shuffle.partitions high (input bytes / 256 MB) and let
+# adaptive execution merge what turns out small.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
