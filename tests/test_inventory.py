@@ -25,3 +25,23 @@ def test_running_spend_and_rank(spark, data_dir, duck):
         got = job(spark, data_dir)
         assert got.columns == cols
         assert_same_rows(rows_of_spark(got), expected)
+
+
+JOINS = [
+    (reports.order_lines_report, "ORDER_LINES_SQL"),
+    (reports.customer_lines_report, "CUSTOMER_LINES_SQL"),
+    (reports.product_sales_report, "PRODUCT_SALES_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,name", JOINS, ids=[j[0].__name__ for j in JOINS])
+def test_joins_match_sql(spark, data_dir, duck, job, name):
+    from tillroll.operators import lines
+
+    cols, expected = rows_of_duck(duck, getattr(lines, name))
+    got = job(spark, data_dir).select(*cols)
+    assert_same_rows(rows_of_spark(got), expected)
+
+
+def test_product_revenue(spark, data_dir, duck):
+    assert_matches_sql(reports.product_revenue(spark, data_dir), duck, products.PRODUCT_REVENUE_SQL)

@@ -61,3 +61,23 @@ def product_sales(products: DataFrame, items: DataFrame) -> DataFrame:
         "product_id", "product_name", "category", F.col("price").alias("list_price")
     )
     return with_revenue(items).join(p, "product_id", "inner")
+
+
+ORDER_LINES_SQL = """
+SELECT h.order_id, h.customer_id, h.order_date, h.status, i.order_item_id, i.product_id, i.quantity, i.price,
+       i.ingested_at, i.quantity * i.price AS revenue
+FROM order_items i JOIN order_headers h ON i.order_id = h.order_id
+"""
+
+CUSTOMER_LINES_SQL = f"""
+WITH l AS ({ORDER_LINES_SQL})
+SELECT l.customer_id, l.order_id, l.order_date, l.status, l.order_item_id, l.product_id, l.quantity, l.price,
+       l.ingested_at, l.revenue, s.name, s.email, s.country, s.signup_date
+FROM l JOIN shoppers s ON l.customer_id = s.customer_id
+"""
+
+PRODUCT_SALES_SQL = """
+SELECT i.product_id, i.order_item_id, i.order_id, i.quantity, i.price, i.ingested_at, i.quantity * i.price AS revenue,
+       p.product_name, p.category, p.price AS list_price
+FROM order_items i JOIN products p ON i.product_id = p.product_id
+"""

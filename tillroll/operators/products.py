@@ -464,3 +464,13 @@ CATEGORY_REVENUE_SQL = """
 SELECT p.category, SUM(i.quantity * i.price) AS category_revenue
 FROM order_items i JOIN products p ON i.product_id = p.product_id GROUP BY p.category
 """
+
+
+def product_revenue_report(products: DataFrame, items: DataFrame) -> DataFrame:
+    return product_revenue(products, items).select("product_id", "product_name", money("revenue").alias("total_revenue"))
+
+
+PRODUCT_REVENUE_SQL = """
+SELECT p.product_id, p.product_name, SUM(i.quantity * i.price) AS total_revenue
+FROM order_items i JOIN products p ON i.product_id = p.product_id GROUP BY p.product_id, p.product_name
+"""

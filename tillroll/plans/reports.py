@@ -12,7 +12,7 @@ from tillroll.operators import profiling
 from tillroll.operators import quality as q
 from tillroll.operators import windows as w
 from tillroll.operators.cleaning import clean_shop
-from tillroll.operators.lines import order_lines
+from tillroll.operators.lines import customer_lines, order_lines, product_sales
 from tillroll.session import output_dir, shared_dir
 from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import Shop
@@ -184,3 +184,31 @@ def order_recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.running_spend(_lines(spark, data_dir))
+
+
+def order_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (line, header) pair with the line's revenue."""
+    return _lines(spark, data_dir)
+
+
+def customer_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines joined to the shoppers who placed them."""
+    shop = Shop(spark, data_dir)
+    return customer_lines(shop.shoppers, shop.headers, shop.items).select(
+        "customer_id", "order_id", "order_date", "status", "order_item_id", "product_id", "quantity", "price",
+        "ingested_at", "revenue", "name", "email", "country", "signup_date",
+    )
+
+
+def product_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines joined to the catalogue, with the catalogue price as ``list_price``."""
+    shop = Shop(spark, data_dir)
+    return product_sales(shop.products, shop.items).select(
+        "product_id", "order_item_id", "order_id", "quantity", "price", "ingested_at", "revenue",
+        "product_name", "category", "list_price",
+    )
+
+
+def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return p.product_revenue_report(shop.products, shop.items)
