@@ -9,7 +9,7 @@ same seed keeps the same lines however the input is split into tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import money
@@ -58,17 +58,10 @@ def approx_top_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
     moves those counters, not the lines. The counts are exact, which is within
     any error bound.
     """
-    counts = (
-        items.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    total = F.sum("lines").over(Window.partitionBy())
-    return (
-        counts.withColumn("__total", total)
-        .where(F.col("lines") >= F.lit(min_share) * F.col("__total"))
-        .select("product_id", "lines")
-    )
+    with_product = items.where(F.col("product_id").isNotNull())
+    total = with_product.count()
+    counts = with_product.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    return counts.where(F.col("lines") >= F.lit(min_share * total)).select("product_id", "lines")
 
 
 SAMPLE_COLUMNS = ["order_id", "customer_id", "order_date", "status", "order_item_id", "product_id", "quantity", "price"]
