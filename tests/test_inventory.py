@@ -5,6 +5,7 @@ from tillroll.operators import products, profiling, windows
 from tillroll.plans import reports
 
 CASES = [
+    (reports.summary_stats, profiling.SUMMARY_STATS_SQL),
     (reports.row_counts, profiling.ROW_COUNTS_SQL),
     (reports.null_profile, profiling.NULL_PROFILE_SQL),
     (reports.unsold_products, products.UNSOLD_PRODUCTS_SQL),

@@ -125,6 +125,11 @@ def test_stream_hourly_status_changes(spark, small_dir, small_duck):
         lambda src, o, c: jobs.start_hourly_status_changes(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_updates"), o, c),
     )
     assert_matches_sql(jobs.read_hourly_status_changes(spark, out), small_duck, HOURLY_SQL)
+    # Windows emitted as final carry their final counts, each exactly once.
+    final = rows_of_spark(jobs.read_final_hours(spark, out))
+    assert final and len({(r[0], r[1]) for r in final}) == len(final)
+    current = {(r[0], r[1]): r[2] for r in rows_of_spark(jobs.read_hourly_status_changes(spark, out))}
+    assert all(current[(r[0], r[1])] == r[2] for r in final)
 
 
 def test_stream_daily_revenue_late_cutoff(spark, small_dir, small_duck):

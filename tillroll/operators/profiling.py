@@ -120,3 +120,23 @@ NULL_PROFILE_SQL = (
     + INGEST_VALIDATION_REPORT_SQL
     + ")"
 )
+
+
+def summary_stats(tables: dict[str, DataFrame]) -> DataFrame:
+    """A typed ``describe()``: non-null count, mean, sample deviation, least and greatest value per column."""
+    return ingest_validation_report(tables).select(
+        "table_name",
+        "column_name",
+        F.col("value_count").alias("count"),
+        "mean",
+        "stddev",
+        F.col("min_value").alias("min"),
+        F.col("max_value").alias("max"),
+    )
+
+
+SUMMARY_STATS_SQL = (
+    "SELECT table_name, column_name, value_count AS count, mean, stddev, min_value AS min, max_value AS max FROM ("
+    + INGEST_VALIDATION_REPORT_SQL
+    + ")"
+)

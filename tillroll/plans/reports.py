@@ -212,3 +212,8 @@ def product_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return p.product_revenue_report(shop.products, shop.items)
+
+
+def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return profiling.summary_stats({n: shop.table(n) for n in profiling.PROFILED_TABLES})

@@ -170,35 +170,51 @@ def read_order_status_state(spark: SparkSession, out: str) -> DataFrame:
 HOURLY_LATENESS = dt.timedelta(hours=48)
 
 
-def start_hourly_status_changes(updates: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def start_hourly_status_changes(
+    updates: DataFrame, out: str, checkpoint: str
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Distinct events per (hour of update time, status), admitting events received up to 48 h late.
 
     Admission is decided per event (received no later than 48 hours after its
-    hour ends). The watermark, one hour wider, only bounds the state: a window
-    stops changing once it passes, and its counts are final.
+    hour ends); a watermark one hour wider bounds the state. Two queries share
+    the aggregation: one keeps the current counts of every window up to date,
+    the other (append mode) emits each window once, when the watermark has
+    passed its lateness limit and its counts can no longer change.
+    ``checkpoint`` gets one sub-folder per query.
     """
     window = F.window("updated_at", "1 hour")
     admitted = (
-        updates.withColumn("w", window)
+        updates.withWatermark("updated_at", "49 hours")
+        .withColumn("w", window)
         .where(F.col("received_at") <= F.col("w.end") + F.expr("INTERVAL 48 HOURS"))
-        .withWatermark("updated_at", "49 hours")
-        .dropDuplicates(["event_id", "updated_at"])
+        .select("event_id", "status", "w")
+        .dropDuplicates(["event_id", "w"])
     )
-    counts = admitted.groupBy(F.col("w.start").alias("window_start"), "status").agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    return _start(
-        counts.writeStream.outputMode("update").foreachBatch(
+    counts = admitted.groupBy(F.col("w").alias("w"), "status").agg(F.count(F.lit(1)).alias("events"))
+    rows = counts.select(F.col("w.start").alias("window_start"), "status", "events")
+    current = _start(
+        rows.writeStream.outputMode("update").foreachBatch(
             _upsert(out, "hourly_changes", ["window_start", "status"])
         ),
-        checkpoint,
+        f"{checkpoint}/current",
     )
 
+    def emit_final(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/final", batch_id)
+
+    final = _start(rows.writeStream.outputMode("append").foreachBatch(emit_final), f"{checkpoint}/final")
+    return current, final
+
 
 def read_hourly_status_changes(spark: SparkSession, out: str) -> DataFrame:
     return read_published(spark, out, "hourly_changes").select("window_start", "status", "events")
 
 
+def read_final_hours(spark: SparkSession, out: str) -> DataFrame:
+    """Windows already past their lateness limit, each emitted once with its final counts."""
+    return read_batches(spark, f"{out}/final", "window_start timestamp, status string, events bigint")
+
+
 # Daily revenue with a lateness cutoff ------------------------------------------
 
 
