@@ -76,5 +76,6 @@ def sample_lines_by_status(lines: DataFrame, fraction: float = 0.01, seed: int =
     is the same on every run and for any partitioning. Lines equal in every
     value (redelivered copies) share one draw.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in SAMPLE_COLUMNS], F.col("ingested_at")), F.lit(_HASH_RANGE))
+    line_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in SAMPLE_COLUMNS], F.col("ingested_at"))
+    draw = F.pmod(line_hash, F.lit(_HASH_RANGE))
     return lines.where(draw < F.lit(int(fraction * _HASH_RANGE))).select(*SAMPLE_COLUMNS)

@@ -154,7 +154,8 @@ WITH s AS (
   FROM order_items i JOIN products p ON i.product_id = p.product_id GROUP BY p.category, p.product_id),
 r AS (
   SELECT category,
-         CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+         CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product_id)
+              AS INTEGER) AS rank,
          product_id, revenue FROM s)
 SELECT * FROM r WHERE rank <= 5
 """
@@ -467,7 +468,8 @@ FROM order_items i JOIN products p ON i.product_id = p.product_id GROUP BY p.cat
 
 
 def product_revenue_report(products: DataFrame, items: DataFrame) -> DataFrame:
-    return product_revenue(products, items).select("product_id", "product_name", money("revenue").alias("total_revenue"))
+    revenue = product_revenue(products, items)
+    return revenue.select("product_id", "product_name", money("revenue").alias("total_revenue"))
 
 
 PRODUCT_REVENUE_SQL = """

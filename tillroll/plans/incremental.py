@@ -42,7 +42,13 @@ def bucket_of(c: str) -> Column:
 
 
 def _write_buckets(df: DataFrame, path: str, overwrite: str) -> None:
-    df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("bucket").parquet(path)
+    (
+        df.hint("rebalance", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", overwrite)
+        .partitionBy("bucket")
+        .parquet(path)
+    )
 
 
 def _replace_buckets(spark: SparkSession, base: str, path: str, content: DataFrame) -> None:
@@ -60,7 +66,8 @@ def first_load(spark: SparkSession, data_dir: str, base: str, cutoff: str = MART
     orders = order_mart(*clean_shop(shop.shoppers, shop.headers.where(before), shop.items.where(before)))
     _write_buckets(orders.withColumn("bucket", bucket_of("order_id")), f"{base}/order_mart", "static")
     stored = spark.read.parquet(f"{base}/order_mart").drop("bucket")
-    _write_buckets(customer_mart(stored).withColumn("bucket", bucket_of("customer_id")), f"{base}/customer_mart", "static")
+    customers = customer_mart(stored).withColumn("bucket", bucket_of("customer_id"))
+    _write_buckets(customers, f"{base}/customer_mart", "static")
 
 
 def apply_load(spark: SparkSession, data_dir: str, base: str, since: str = MART_CUTOFF) -> None:
