@@ -75,3 +75,8 @@ def all_not_null(*cols: str) -> Column:
 
 def any_null(*cols: str) -> Column:
     return ~all_not_null(*cols)
+
+
+def utc_midnight(d: str | Column) -> Column:
+    """The instant at which a calendar date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(col_(d)).cast("long") * F.lit(86_400))

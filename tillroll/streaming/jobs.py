@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.columns import money, safe_ratio
+from tillroll.functions.columns import money, safe_ratio, utc_midnight
 from tillroll.operators.lines import order_lines
 from tillroll.plans.publish import merge_into, read_published, upsert_buckets
 from tillroll.sources import landing as ld
@@ -235,7 +235,7 @@ def start_daily_revenue_late_cutoff(
     totals, once. Late lines keep being counted after that.
     """
     lines = order_lines(headers, items).where(F.col("order_date").isNotNull())
-    cutoff = F.to_timestamp(F.date_add("order_date", allowed_days + 1))
+    cutoff = utc_midnight(F.date_add("order_date", allowed_days + 1))
     flagged = lines.select("order_date", "revenue", "ingested_at", (F.col("ingested_at") <= cutoff).alias("on_time"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -256,7 +256,7 @@ def start_daily_revenue_late_cutoff(
         )
         horizon = loaded_until.agg(F.max("loaded_until")).first()[0]
         closing = totals.join(done, "order_date", "left_anti").where(
-            F.to_timestamp(F.date_add("order_date", allowed_days + 1)) < F.lit(horizon)
+            utc_midnight(F.date_add("order_date", allowed_days + 1)) < F.lit(horizon)
         )
         write_batch(closing, f"{out}/final", batch_id)
 
