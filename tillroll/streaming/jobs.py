@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import money, safe_ratio, utc_midnight
+from tillroll.operators.dims import bounded_broadcast
 from tillroll.operators.lines import order_lines
 from tillroll.plans.publish import merge_into, read_published, upsert_buckets
 from tillroll.sources import landing as ld
@@ -117,7 +118,11 @@ def _dedup_batch(out: str):
             .select("order_item_id", "f.order_id", "f.product_id", "f.quantity", "f.price", "f.ingested_at")
         )
         seen = read_batches(spark, f"{out}/seen", "order_item_id string", before=batch_id)
-        fresh = keyed.join(seen, "order_item_id", "left_anti")
+        # A micro-batch is small: broadcast its ids and scan the history against
+        # them, so the history is never shuffled (bounded_broadcast checks the size).
+        ids = bounded_broadcast(keyed.select("order_item_id"))
+        already = seen.join(ids, "order_item_id", "left_semi")
+        fresh = keyed.join(already, "order_item_id", "left_anti")
         passing = fresh.unionByName(batch.where(F.col("order_item_id").isNull()).select(*ITEM_COLUMNS))
         write_batch(passing, f"{out}/lines", batch_id)
         write_batch(fresh.select("order_item_id"), f"{out}/seen", batch_id)
