@@ -17,7 +17,7 @@ byte fallback and identity normalisation, without begin or end markers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,9 @@ SPACE = "▁"
 # Characters indexed by one suffix array.
 INDEX_CHARS = 1 << 20
 
+# Rows encoded or decoded at once.
+BATCH_ROWS = 4096
+
 _NEVER = 1 << 30
 
 
@@ -299,38 +302,49 @@ def read_model(path: str) -> PieceIndex:
         return PieceIndex(file.read())
 
 
-def _added(df: DataFrame, name: str, kind: str, change) -> DataFrame:
-    """``df`` with a column made from its last one; a column of that name is replaced."""
+def _replaced(df: DataFrame, old: str, new: dict[str, str], change: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """``df`` with the columns ``new`` (name and type) made from ``old`` in its place; columns of these names go."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [*batch.columns[:-1], change(batch.columns[-1])]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], name])
+            # Texts and ids of few rows at once keep both sides of the exchange small.
+            for rows in (batch.slice(i, BATCH_ROWS) for i in range(0, batch.num_rows, BATCH_ROWS)):
+                columns = [*rows.columns[:-1], *change(rows.columns[-1])]
+                yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names[:-1], *new])
 
-    kept = [c for c in df.columns[:-1] if c != name]
-    schema = df.select(*(F.col(f"`{c}`") for c in kept)).withColumn(name, F.lit(None).cast(kind)).schema
-    return df.select(*(F.col(f"`{c}`") for c in [*kept, df.columns[-1]])).mapInArrow(run, schema)
+    kept = [F.col(f"`{c}`") for c in df.columns if c != old and c not in new]
+    added = [F.lit(None).cast(kind).alias(name) for name, kind in new.items()]
+    return df.select(*kept, F.col(old)).mapInArrow(run, df.select(*kept, *added).schema)
 
 
 def encoded(docs: DataFrame, index: PieceIndex, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """``docs`` with the piece ids of a text column in place of that column."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    last = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != text), F.col(text))
-    return _added(last, ids, "array<int>", lambda texts: shared.value.encode(texts))
+    return _replaced(docs, text, {ids: "array<int>"}, lambda texts: [shared.value.encode(texts)])
 
 
 def decoded(df: DataFrame, index: PieceIndex, ids: str = "piece_ids", text: str = "text") -> DataFrame:
-    """``df`` with the text of a column of piece ids added."""
+    """``df`` with the text of a column of piece ids in place of that column."""
     shared = df.sparkSession.sparkContext.broadcast(index)
-    source = df.withColumn("_ids", F.col(ids))
-    return _added(source, text, "string", lambda lists: shared.value.decode(lists))
+    return _replaced(df, ids, {text: "string"}, lambda lists: [shared.value.decode(lists)])
+
+
+def round_trip(docs: DataFrame, index: PieceIndex, text: str = "text") -> DataFrame:
+    """``docs`` with ``piece_ids`` of a text column and ``decoded``, what they say, in its place."""
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)]
+
+    return _replaced(docs, text, {"piece_ids": "array<int>", "decoded": "string"}, both)
 
 
 def pieces_report(spark, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Piece ids of every document, and the text that they decode to."""
     index = read_model(model_path or default_model())
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decoded(encoded(docs, index), index, text="decoded")
+    return round_trip(docs, index)
 
 
 def default_model() -> str:
