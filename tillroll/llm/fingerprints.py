@@ -107,23 +107,25 @@ def fingerprint_report(spark, data_dir: str) -> DataFrame:
     following = saved(_following(docs), "following")
     half = F.floor(F.col("n_chars") / 2).cast("int")
     # Only the characters that the edit takes are sent to the document before.
-    heads = docs.withColumnRenamed("doc_id", "next_id").join(following, "next_id")
-    heads = heads.select("doc_id", "n_chars", F.substring("text", F.lit(1), half).alias("head"))
+    after = following.withColumnRenamed("doc_id", "before_id")
+    heads = docs.join(after, F.col("doc_id") == F.col("next_id"))
+    heads = heads.select("before_id", "n_chars", F.substring("text", F.lit(1), half).alias("head"))
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int"))
-    both = docs.join(heads, "doc_id").select("doc_id", "n_chars", "text", F.concat(kept, "head").alias("edited"))
+    both = docs.join(heads, F.col("doc_id") == F.col("before_id"))
+    both = both.select("doc_id", "n_chars", "text", F.concat(kept, "head").alias("edited"))
     versions = F.array(
-        F.struct(F.lit(False).alias("is_edited"), "text", F.lit(None).cast("string").alias("sha256")),
-        F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"), F.sha2("edited", 256).alias("sha256")),
+        F.struct(F.lit(False).alias("is_edited"), "text"),
+        F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")),
     )
-    texts = both.select("doc_id", "n_chars", F.inline(versions))
-    prints = fingerprints(texts, "doc_id", "n_chars", "is_edited", "sha256")
+    prints = fingerprints(both.select("doc_id", F.inline(versions)), "doc_id", "is_edited")
     edited = F.col("is_edited")
-    prints = prints.groupBy("doc_id", "n_chars").agg(
-        F.max("sha256").alias("edited_sha256"),
+    prints = prints.groupBy("doc_id").agg(
         F.max(F.when(~edited, F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(edited, F.col("fingerprint"))).alias("edited_fingerprint"),
     )
-    prints = saved(prints, "fingerprints")
+    # The texts lie by doc_id on both sides here, so this join moves nothing.
+    sums = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    prints = saved(prints.join(sums, "doc_id"), "fingerprints")
     after = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return (
         prints.join(following.select("doc_id", "next_id"), "doc_id")
