@@ -204,16 +204,21 @@ def spanning_forest(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> li
 
 
 def cross_pairs(
-    sketches: np.ndarray, sizes: np.ndarray, component: np.ndarray, percent: int
+    sketches: np.ndarray, sizes: np.ndarray, component: np.ndarray, bands: np.ndarray, band: int, percent: int
 ) -> list[tuple[int, int]]:
-    """All pairs of rows in different components that may be linked, by their long sketches."""
+    """All pairs of rows in different components that may be linked, by their long sketches.
+
+    A pair that shares several band values is found at the first of them only.
+    """
     limit, found = LONG.most_differing(percent), []
     for i in range(len(sizes) - 1):
         other = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
         if len(other):
             rows = np.append(other, i)
             bits = _differing(sketches[rows], sizes[rows], len(other), percent)[:-1]
-            found += [(i, int(j)) for j in other[bits <= limit]]
+            other = other[bits <= limit]
+            first = (bands[other] == bands[i]).argmax(axis=1)
+            found += [(i, int(j)) for j in other[bands[i][first] == band]]
     return found
 
 
@@ -222,18 +227,20 @@ def _chosen(members: DataFrame, choose: Callable) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, at in _groups(batches):
-            ids, sizes, component = (table.column(k).to_numpy() for k in (2, 3, 4))
+            band, ids, sizes, component = (table.column(k).to_numpy() for k in (0, 2, 3, 4))
             sketches = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint64).reshape(len(ids), -1)
+            bands = table.column(6).combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             found = []
             for lo, hi in zip(at[:-1].tolist(), at[1:].tolist()):
                 if hi - lo > 1:
                     rows = slice(lo, hi)
-                    found += [(lo + i, lo + j) for i, j in choose(sketches[rows], sizes[rows], component[rows])]
+                    pairs = choose(sketches[rows], sizes[rows], component[rows], bands[rows], band[lo])
+                    found += [(lo + i, lo + j) for i, j in pairs]
             ends = np.sort(ids[np.array(found, np.int64).reshape(-1, 2)], axis=1)
             ends = np.unique(ends, axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
-    rows = members.select("band", "block", "doc_id", "n_shingles", "component", "sketch")
+    rows = members.select("band", "block", "doc_id", "n_shingles", "component", "sketch", "bands")
     dealt = rows.repartition("band", "block").sortWithinPartitions("band", "block")
     return dealt.mapInArrow(run, "a long, b long").where("a != b").distinct()
 
@@ -269,8 +276,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     blocks = F.ceil(F.col("n") / BLOCK)
     own = F.pmod(F.xxhash64("doc_id", "band"), blocks)
-    near = members.select("*", own.alias("block"), F.lit(0).cast("long").alias("component"))
-    tried = saved(_chosen(near, lambda sketches, sizes, _: spanning_forest(sketches, sizes, percent)), "pairs")
+    near = members.select("*", own.alias("block"), F.lit(0).cast("long").alias("component"), F.array().cast("array<long>").alias("bands"))
+    tried = saved(_chosen(near, lambda sketches, sizes, *_: spanning_forest(sketches, sizes, percent)), "pairs")
     links = saved(confirmed(tried, texts, percent), "links")
 
     # What is left: pairs between different components that share a band value.
@@ -280,7 +287,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     split = saved(split.where("_a != _b").select("band"), "split")
     placed = saved(placed.join(split, "band"), "placed")
     sketches = long_sketches(texts.join(placed, "doc_id", "left_semi"))
-    placed = placed.join(known.select("doc_id", "n_shingles"), "doc_id").join(sketches, "doc_id")
+    placed = placed.join(known.select("doc_id", "n_shingles", "bands"), "doc_id").join(sketches, "doc_id")
     # Two blocks meet in the task numbered for the pair, smaller block first.
     meets = F.transform(
         F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other)
