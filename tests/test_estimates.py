@@ -3,7 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of_duck, rows_of_spark
-from tillroll.operators import baskets
+from tillroll.operators import approx, baskets
 from tillroll.plans import estimates
 
 LINES = """
@@ -74,6 +74,11 @@ def test_sample_is_stratified_repeatable_and_a_submultiset(spark, data_dir, duck
         assert abs(kept[status] - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
 
 
+def test_copies_of_a_line_are_drawn_one_by_one(spark):
+    copies = spark.range(2000).selectExpr(*(f"'x' AS {c}" for c in approx.SAMPLE_COLUMNS))
+    assert 0.4 * 2000 < approx.sample_lines_by_status(copies, 0.5).count() < 0.6 * 2000
+
+
 def test_pair_counts_match_sql(spark, data_dir, duck):
     assert_matches_sql(estimates.product_pair_counts(spark, data_dir), duck, baskets.PRODUCT_PAIR_COUNTS_SQL)
 
@@ -81,10 +86,10 @@ def test_pair_counts_match_sql(spark, data_dir, duck):
 def _brute_force_itemsets(duck, min_support):
     _, rows = rows_of_duck(
         duck,
-        "SELECT order_id, list(DISTINCT product_id) FROM order_items "
-        "WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id",
+        "SELECT order_id, list(DISTINCT product_id) FILTER (WHERE product_id IS NOT NULL) FROM order_items "
+        "WHERE order_id IS NOT NULL GROUP BY order_id",
     )
-    sets = [frozenset(items) for _, items in rows]
+    sets = [frozenset(items or []) for _, items in rows]
     n = len(sets)
     need = max(math.ceil(min_support * n), 1)
     found = {}

@@ -50,18 +50,23 @@ def approx_order_value_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCU
     )
 
 
+# Products whose counts the frequent-items sketch keeps; its error is below 0.1% of the lines.
+TRACKED_PRODUCTS = 10_000
+
+
 def approx_top_products(items: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Products on at least ``min_share`` of the lines with a product, with their line counts.
+    """Products on at least ``min_share`` of the lines with a product, with estimated line counts.
 
-    The counts come from one partial aggregation: each task keeps one counter
-    per product it has seen (the catalogue bounds that number) and the shuffle
-    moves those counters, not the lines. The counts are exact, which is within
-    any error bound.
+    One aggregation fills a frequent-items sketch of fixed size and counts the
+    lines. Estimates are off by less than 0.1% of the lines, and products that
+    fall short of the share by no more than that may be returned, too.
     """
-    with_product = items.where(F.col("product_id").isNotNull())
-    total = with_product.count()
-    counts = with_product.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    return counts.where(F.col("lines") >= F.lit(min_share * total)).select("product_id", "lines")
+    error = 0.001
+    most = int(1 / (min_share - error)) + 1
+    sketch = F.expr(f"approx_top_k(product_id, {most}, {TRACKED_PRODUCTS})").alias("top")
+    found = items.where(F.col("product_id").isNotNull()).agg(sketch, F.count(F.lit(1)).alias("total"))
+    rows = found.select("total", F.inline("top")).toDF("total", "product_id", "lines")
+    return rows.where(F.col("lines") >= (min_share - error) * F.col("total")).select("product_id", "lines")
 
 
 SAMPLE_COLUMNS = ["order_id", "customer_id", "order_date", "status", "order_item_id", "product_id", "quantity", "price"]
@@ -71,11 +76,12 @@ _HASH_RANGE = 1 << 53
 def sample_lines_by_status(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each line with probability ``fraction``, whatever its status.
 
-    A line's draw is a 64-bit hash of the seed and all its values, scaled to
-    [0, 1). Every status is therefore sampled at the same rate, and the sample
-    is the same on every run and for any partitioning. Lines equal in every
-    value (redelivered copies) share one draw.
+    A line's draw is a 64-bit hash of the seed, its values and its number among
+    equal lines, scaled to [0, 1). Every line, redelivered copies too, is drawn
+    for itself, and the sample is the same on every run and for any partitioning.
     """
-    line_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in SAMPLE_COLUMNS], F.col("ingested_at"))
+    equal = lines.groupBy(*SAMPLE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    lines = equal.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    line_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in SAMPLE_COLUMNS], F.col("copy"))
     draw = F.pmod(line_hash, F.lit(_HASH_RANGE))
     return lines.where(draw < F.lit(int(fraction * _HASH_RANGE))).select(*SAMPLE_COLUMNS)

@@ -1,6 +1,6 @@
 """Market baskets: products bought together, frequent product sets and rules.
 
-Every order with a product is a basket: the set of its distinct products. The
+Every order is a basket: the set of its distinct products, which may be empty. The
 frequent sets are mined with Spark's parallel FP-growth, which builds
 conditional trees per item group on the executors and never lists every pair
 of products in a basket. Rules are derived from the frequent sets with joins.
@@ -20,9 +20,9 @@ MIN_PAIR_ORDERS = 20
 
 
 def baskets(items: DataFrame) -> DataFrame:
-    """One row per order id: its distinct products, sorted by code point."""
+    """One row per order id: its distinct products, sorted by code point; none if no line names one."""
     return (
-        items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+        items.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("product_id")).alias("items"))
     )
@@ -62,13 +62,20 @@ def frequent_itemsets(items: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
 
 
 def product_pair_counts(items: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
-    """Pairs of products in at least ``min_orders`` orders together."""
-    rows = baskets(items).cache()
-    n = rows.count()
-    sets = _mine(rows.select("items"), n, min_orders)
-    return sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "orders"
-    )
+    """Pairs of products in at least ``min_orders`` orders together.
+
+    Only products in that many orders can be in such a pair. The others are left
+    out before each basket is spread into its pairs, a row per product first, so
+    that a large basket is not one row's work.
+    """
+    bought = items.where("order_id IS NOT NULL AND product_id IS NOT NULL").select("order_id", "product_id").distinct()
+    common = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    rows = baskets(bought.join(common, "product_id", "left_semi"))
+    first = rows.select("items", F.posexplode("items").alias("place", "product_a"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    pairs = first.select("product_a", F.explode(later).alias("product_b"))
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    return counted.where(F.col("orders") >= min_orders)
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
