@@ -1,8 +1,9 @@
 import tempfile
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of_spark
+from tests.test_keyed import data_files
 from tillroll.operators import marts, orders
-from tillroll.plans import incremental
+from tillroll.plans import incremental, keyed
 
 
 def test_incremental_marts_equal_full_rebuild(spark, data_dir, duck):
@@ -13,9 +14,8 @@ def test_incremental_marts_equal_full_rebuild(spark, data_dir, duck):
     assert_matches_sql(customers, duck, marts.CUSTOMER_MART_SQL)
     # Applying the same later load again changes nothing.
     before = rows_of_spark(customers)
-    incremental.apply_load(spark, data_dir, base)
-    again = spark.read.parquet(f"{base}/customer_mart").select("customer_id", "total_spend", "order_count")
-    assert_same_rows(rows_of_spark(again), before)
+    incremental.apply_to_both(spark, data_dir, base)
+    assert_same_rows(rows_of_spark(incremental.read_customers(spark, base)), before)
 
 
 def test_rewrite_late_partitions(spark, data_dir, duck):
@@ -58,27 +58,13 @@ def test_only_touched_days_are_rewritten(spark, sf001):
         assert after[part] != before[part], part
 
 
-def test_only_touched_buckets_are_rewritten(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from tillroll.sources.tables import Shop
-
+def test_a_later_load_stores_only_changed_orders(spark, sf001):
     base = tempfile.mkdtemp(prefix="inc-")
-    # A late cutoff leaves few changed orders, so most buckets must stay as written.
-    since = "2026-02-01 00:00:00"
-    incremental.first_load(spark, sf001, base, cutoff=since)
-    before = _files_by_partition(f"{base}/order_mart")
-    incremental.apply_load(spark, sf001, base, since=since)
-    after = _files_by_partition(f"{base}/order_mart")
-    shop = Shop(spark, sf001)
-    late = F.col("ingested_at") >= F.lit(since).cast("timestamp")
-    changed = (
-        shop.headers.where(late).select("order_id").unionByName(shop.items.where(late).select("order_id"))
-        .where(F.col("order_id").isNotNull())
-        .select(incremental.bucket_of("order_id").alias("b")).distinct().collect()
-    )
-    touched = {f"bucket={r['b']}" for r in changed}
-    assert touched and len(touched) < len(before)
-    for part, files in before.items():
-        if part not in touched:
-            assert after[part] == files, part
+    path = f"{base}/order_mart"
+    incremental.first_orders(spark, sf001, base)
+    before = data_files(path)
+    incremental.apply_to_orders(spark, sf001, base)
+    after = data_files(path)
+    assert before.items() <= after.items()
+    added = spark.read.parquet(f"{path}/{keyed.current_parts(spark, path)[-1].folder}").select("order_id").distinct()
+    assert_same_rows(rows_of_spark(added), rows_of_spark(incremental.changed_orders(spark, sf001)))

@@ -1,34 +1,17 @@
-import os
 import tempfile
 
 from tests.compare import assert_same_rows, rows_of_spark
-from tillroll.plans.publish import upsert_buckets
+from tillroll.plans.publish import merge_into
 
 
-def _files(root):
-    return {
-        d: sorted((f, os.stat(os.path.join(root, d, f)).st_mtime_ns) for f in os.listdir(os.path.join(root, d)))
-        for d in os.listdir(root)
-        if d.startswith("bucket=")
-    }
+def test_an_older_delivery_merged_late_does_not_replace_a_newer_row(spark):
+    # Made-up deliveries: key, load time, value.
+    base = tempfile.mkdtemp(prefix="merge-")
 
+    def merged(*rows):
+        incoming = spark.createDataFrame(rows, "k string, at int, v string")
+        return rows_of_spark(merge_into(spark, base, "t", incoming, ["k"], ["at"]))
 
-def test_bucketed_upsert_replaces_by_key_and_touches_only_changed_buckets(spark):
-    # Made-up keyed rows, including a null key.
-    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
-    first = [(f"K{i}", i) for i in range(200)] + [(None, -1)]
-    upsert_buckets(spark, path, spark.createDataFrame(first, "k string, v int"), ["k"], buckets=16)
-    before = _files(path)
-    change = [("K7", 700), ("K8", 800), (None, -2), ("NEW", 1)]
-    incoming = spark.createDataFrame(change, "k string, v int")
-    upsert_buckets(spark, path, incoming, ["k"], buckets=16)
-    expected = [r for r in first if r[0] not in {"K7", "K8", None}] + change
-    got = spark.read.parquet(path).select("k", "v")
-    assert_same_rows(rows_of_spark(got), expected)
-    after = _files(path)
-    touched = {f"bucket={r[0]}" for r in spark.read.parquet(path).where("k IN ('K7','K8','NEW') OR k IS NULL")
-               .select("bucket").distinct().collect()}
-    assert all(after[b] == before[b] for b in before if b not in touched)
-    # Replaying the same upsert leaves the same rows.
-    upsert_buckets(spark, path, incoming, ["k"], buckets=16)
-    assert_same_rows(rows_of_spark(spark.read.parquet(path).select("k", "v")), expected)
+    merged(("A", 5, "new"), ("B", 1, "old"), (None, 3, "none"))
+    got = merged(("A", 2, "stale"), ("B", 4, "newer"), (None, 3, "again"), ("C", 1, "first"))
+    assert_same_rows(got, [("A", 5, "new"), ("B", 4, "newer"), (None, 3, "again"), ("C", 1, "first")])

@@ -2,9 +2,9 @@
 
 The order mart is the revenue of each cleaned order, joined through cleaned
 shoppers. Lines are rolled up to one row per order before meeting the headers,
-and shoppers to one row (with its number of copies) per customer, so the only
-row-level join is headers to per-customer counts; adaptive execution splits
-the partition of the busiest customer there.
+and shoppers to one row (with its number of copies) per customer. The orders of
+one customer are dealt over several salts in the join with those counts, so the
+busiest customer does not land in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from tillroll.operators.cleaning import CLEAN_CTES
 from tillroll.operators.lines import with_revenue
 
 
+# Parts into which each customer's orders are dealt.
+CUSTOMER_SALTS = 16
+
+
 def order_mart(shoppers: DataFrame, headers: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue of each (order_id, customer_id, order_date), rounded half up to cents.
 
@@ -24,13 +28,23 @@ def order_mart(shoppers: DataFrame, headers: DataFrame, items: DataFrame) -> Dat
     twice, as the row-level join of shoppers, orders and lines would.
     """
     per_order = with_revenue(items).groupBy("order_id").agg(F.sum("revenue").alias("order_sum"))
-    copies = shoppers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("copies"))
-    return (
+    orders = (
         headers.select("order_id", "customer_id", "order_date")
         .join(per_order, "order_id")
-        .join(copies, "customer_id")
         .groupBy("order_id", "customer_id", "order_date")
-        .agg(money(round_cents(F.sum(F.col("order_sum") * F.col("copies")))).alias("order_revenue"))
+        .agg(F.sum("order_sum").alias("order_sum"))
+        .withColumn("salt", F.pmod(F.xxhash64("order_id"), F.lit(CUSTOMER_SALTS)).cast("int"))
+    )
+    copies = (
+        shoppers.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_SALTS - 1))))
+    )
+    return orders.join(copies, ["customer_id", "salt"]).select(
+        "order_id",
+        "customer_id",
+        "order_date",
+        money(round_cents(F.col("order_sum") * F.col("copies"))).alias("order_revenue"),
     )
 
 

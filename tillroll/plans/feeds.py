@@ -11,18 +11,21 @@ from tillroll.sources.tables import Shop
 
 
 def apply_order_updates(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Merge each order's current status into the stored order-state table and return it."""
+    """Merge each order's current status into the stored order-state table and return it.
+
+    A status from an event outranks one from a header (their sources sort in that order).
+    """
     base = base or output_dir(spark, "apply_order_updates", data_dir)
     shop = Shop(spark, data_dir)
     state = u.current_order_status(shop.headers, shop.updates)
-    return merge_into(spark, base, "order_state", state, ["order_id"])
+    return merge_into(spark, base, "order_state", state, ["order_id"], ["source", "status_at"])
 
 
 def latest_item_versions(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Upsert the newest version of each line into the stored line table and return it."""
     base = base or output_dir(spark, "latest_item_versions", data_dir)
     newest = u.latest_item_versions(Shop(spark, data_dir).items)
-    return merge_into(spark, base, "order_lines", newest, ["order_item_id"])
+    return merge_into(spark, base, "order_lines", newest, ["order_item_id"], ["ingested_at"])
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

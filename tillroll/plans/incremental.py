@@ -1,17 +1,14 @@
 """Incremental maintenance of stored tables.
 
-The marts are stored partitioned by a hash bucket of their key. A later load
-is applied by recomputing only the keys it touches, from the whole (cleaned)
-inputs restricted to those keys, and by overwriting only the buckets that hold
-them (dynamic partition overwrite). Recomputing from the inputs, not adding
-deltas, makes a repeated run leave the same rows.
-
-Spark cannot overwrite a folder it is reading in the same job, so the new
-content of the touched buckets is staged first and copied over from there.
-Partitioned writes are preceded by a rebalance on the partition column:
-adaptive execution then writes each bucket or day from few tasks (splitting
-a large one) instead of having every task write a small file into every
-partition.
+The marts are keyed tables (``plans.keyed``). A later load is applied by
+recomputing only the keys it touches, from the whole (cleaned) inputs restricted
+to those keys, and by adding the result as a new part. Recomputing from the
+inputs, not adding deltas, makes a repeated run leave the same rows.
+
+Order lines are stored by order day, and a later load rewrites the days it
+touches. These writes are preceded by a rebalance on the day: adaptive execution
+then writes each day from few tasks (splitting a large one) instead of having
+every task write a small file into every day.
 """
 
 from __future__ import annotations
@@ -24,11 +21,10 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleaning import clean_shop
 from tillroll.operators.lines import order_lines
 from tillroll.operators.marts import customer_mart, order_mart
-from tillroll.plans.publish import new_version, remove_own_folder
-from tillroll.session import output_dir
+from tillroll.plans import keyed
+from tillroll.session import output_dir, shared_dir
 from tillroll.sources.tables import Shop
 
-MART_BUCKETS = 64
 MART_CUTOFF = "2025-07-01 00:00:00"
 LATE_CUTOFF = "2025-12-01 00:00:00"
 
@@ -37,105 +33,75 @@ def _utc(ts: str) -> Column:
     return F.lit(dt.datetime.fromisoformat(ts).replace(tzinfo=dt.timezone.utc))
 
 
-def bucket_of(c: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(MART_BUCKETS)).cast("int")
-
-
-def _write_buckets(df: DataFrame, path: str, overwrite: str) -> None:
-    (
-        df.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def _replace_buckets(spark: SparkSession, base: str, path: str, content: DataFrame) -> None:
-    """Overwrite exactly the buckets present in ``content`` with it, through a staging copy."""
-    staging = f"{base}/_staging/{new_version()}"
-    _write_buckets(content, staging, "static")
-    _write_buckets(spark.read.parquet(staging), path, "dynamic")
-    remove_own_folder(spark, staging)
-
-
-def first_load(spark: SparkSession, data_dir: str, base: str, cutoff: str = MART_CUTOFF) -> None:
-    """Build both marts from order and line rows loaded before ``cutoff``."""
+def first_orders(spark: SparkSession, data_dir: str, base: str, cutoff: str = MART_CUTOFF) -> None:
+    """Build the order mart from order and line rows loaded before ``cutoff``."""
     shop = Shop(spark, data_dir)
     before = F.col("ingested_at") < _utc(cutoff)
     orders = order_mart(*clean_shop(shop.shoppers, shop.headers.where(before), shop.items.where(before)))
-    _write_buckets(orders.withColumn("bucket", bucket_of("order_id")), f"{base}/order_mart", "static")
-    stored = spark.read.parquet(f"{base}/order_mart").drop("bucket")
-    customers = customer_mart(stored).withColumn("bucket", bucket_of("customer_id"))
-    _write_buckets(customers, f"{base}/customer_mart", "static")
+    keyed.write_all(spark, f"{base}/order_mart", orders)
 
 
-def apply_load(spark: SparkSession, data_dir: str, base: str, since: str = MART_CUTOFF) -> None:
-    """Merge the rows loaded at or after ``since`` into both marts, touching only affected keys."""
-    shop = Shop(spark, data_dir)
-    late = F.col("ingested_at") >= _utc(since)
-    changed = (
-        shop.headers.where(late).select("order_id")
-        .unionByName(shop.items.where(late).select("order_id"))
-        .where(F.col("order_id").isNotNull())
-        .distinct()
-        .withColumn("bucket", bucket_of("order_id"))
-    )
-    staging = f"{base}/_staging/{new_version()}"
-    changed.write.parquet(f"{staging}/changed_orders")
-    changed = spark.read.parquet(f"{staging}/changed_orders")
-
-    orders_path = f"{base}/order_mart"
-    old_orders = spark.read.parquet(orders_path)
-    old_orders.join(changed.select("order_id"), "order_id", "left_semi").select("customer_id").write.parquet(
-        f"{staging}/old_customers"
-    )
-    headers = shop.headers.join(changed.select("order_id"), "order_id", "left_semi")
-    items = shop.items.join(changed.select("order_id"), "order_id", "left_semi")
-    fresh = order_mart(*clean_shop(shop.shoppers, headers, items)).withColumn("bucket", bucket_of("order_id"))
-    kept = old_orders.join(changed.select("bucket").distinct(), "bucket", "left_semi").join(
-        changed.select("order_id"), "order_id", "left_anti"
-    )
-    _replace_buckets(spark, base, orders_path, kept.unionByName(fresh))
+def first_customers(spark: SparkSession, base: str) -> None:
+    """Build the customer mart from the stored order mart."""
+    keyed.write_all(spark, f"{base}/customer_mart", customer_mart(read_orders(spark, base)))
 
+
+def changed_orders(spark: SparkSession, data_dir: str, since: str = MART_CUTOFF) -> DataFrame:
+    """Ids of the orders with a header or a line loaded at or after ``since``."""
+    shop = Shop(spark, data_dir)
+    late = (F.col("ingested_at") >= _utc(since)) & F.col("order_id").isNotNull()
+    return shop.headers.where(late).select("order_id").union(shop.items.where(late).select("order_id")).distinct()
+
+
+def apply_to_orders(spark: SparkSession, data_dir: str, base: str, since: str = MART_CUTOFF) -> None:
+    """Recompute and store the orders that rows loaded at or after ``since`` touch."""
+    shop, changed = Shop(spark, data_dir), changed_orders(spark, data_dir, since)
+    headers = shop.headers.join(changed, "order_id", "left_semi")
+    items = shop.items.join(changed, "order_id", "left_semi")
+    fresh = order_mart(*clean_shop(shop.shoppers, headers, items))
+    keyed.write_changes(spark, f"{base}/order_mart", fresh, ["order_id"], changed)
+
+
+def apply_to_both(spark: SparkSession, data_dir: str, base: str, since: str = MART_CUTOFF) -> None:
+    """``apply_to_orders``, then recompute the customers who have, or had, one of those orders."""
+    changed = changed_orders(spark, data_dir, since)
+    # Stored parts are never replaced, so this still reads the former orders after the update.
+    former = read_orders(spark, base)
+    apply_to_orders(spark, data_dir, base, since)
+    orders = read_orders(spark, base)
     touched = (
-        spark.read.parquet(f"{staging}/old_customers")
-        .unionByName(spark.read.parquet(orders_path).join(changed.select("order_id"), "order_id", "left_semi")
-                     .select("customer_id"))
-        .distinct()
-        .withColumn("bucket", bucket_of("customer_id"))
-    )
-    customers_path = f"{base}/customer_mart"
-    orders_now = spark.read.parquet(orders_path).drop("bucket")
-    fresh_c = customer_mart(orders_now.join(touched.select("customer_id"), "customer_id", "left_semi")).withColumn(
-        "bucket", bucket_of("customer_id")
-    )
-    kept_c = (
-        spark.read.parquet(customers_path)
-        .join(touched.select("bucket").distinct(), "bucket", "left_semi")
-        .join(touched.select("customer_id"), "customer_id", "left_anti")
-    )
-    _replace_buckets(spark, base, customers_path, kept_c.unionByName(fresh_c))
-    remove_own_folder(spark, staging)
+        former.union(orders).join(changed, "order_id", "left_semi").select("customer_id").distinct()
+    ).checkpoint()
+    fresh = customer_mart(orders.join(touched, "customer_id", "left_semi"))
+    keyed.write_changes(spark, f"{base}/customer_mart", fresh, ["customer_id"], touched)
+
+
+def read_orders(spark: SparkSession, base: str) -> DataFrame:
+    orders = keyed.read_current(spark, f"{base}/order_mart", ["order_id"])
+    return orders.select("order_id", "customer_id", "order_date", "order_revenue")
 
 
-def _run_both_loads(spark: SparkSession, data_dir: str, base: str) -> None:
-    first_load(spark, data_dir, base)
-    apply_load(spark, data_dir, base)
+def read_customers(spark: SparkSession, base: str) -> DataFrame:
+    customers = keyed.read_current(spark, f"{base}/customer_mart", ["customer_id"])
+    return customers.select("customer_id", "total_spend", "order_count")
 
 
 def incremental_order_mart(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """The order mart after a first load before the cutoff and a merge of the later rows."""
     base = base or output_dir(spark, "incremental_order_mart", data_dir)
-    _run_both_loads(spark, data_dir, base)
-    return spark.read.parquet(f"{base}/order_mart").select("order_id", "customer_id", "order_date", "order_revenue")
+    first_orders(spark, data_dir, base)
+    apply_to_orders(spark, data_dir, base)
+    return read_orders(spark, base)
 
 
 def incremental_customer_mart(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """The customer mart kept current from the order mart's changed customers."""
     base = base or output_dir(spark, "incremental_customer_mart", data_dir)
-    _run_both_loads(spark, data_dir, base)
-    return spark.read.parquet(f"{base}/customer_mart").select("customer_id", "total_spend", "order_count")
+    shared_dir(spark)
+    first_orders(spark, data_dir, base)
+    first_customers(spark, base)
+    apply_to_both(spark, data_dir, base)
+    return read_customers(spark, base)
 
 
 LINE_STORE_COLUMNS = [

@@ -78,4 +78,4 @@ def upsert_landing_orders(spark: SparkSession, data_dir: str, base: str | None =
     )
     write_parquet(quarantine, f"{base}/quarantine")
     current = latest_order_versions(shop.headers, parsed.where(F.col("reason").isNull()))
-    return merge_into(spark, base, "orders", current, ["order_id"])
+    return merge_into(spark, base, "orders", current, ["order_id"], ["loaded_at"])

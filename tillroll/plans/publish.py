@@ -17,11 +17,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tillroll.operators.dims import join_null_safe
+from tillroll.sources.files import read_written
 
 LOG = "_published"
+LOG_SCHEMA = "version string, tables string, published_at timestamp"
 
 
 def new_version() -> str:
@@ -44,17 +44,14 @@ def write_version(df: DataFrame, base: str, table: str, version: str) -> str:
 def mark_published(spark: SparkSession, base: str, version: str, tables: list[str]) -> None:
     """Append the version to the log, making all its tables visible at once."""
     row = [(version, ",".join(tables), dt.datetime.now(dt.timezone.utc))]
-    spark.createDataFrame(row, "version string, tables string, published_at timestamp").coalesce(1).write.mode(
+    spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{base}/{LOG}")
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
     """The newest published version under ``base``, or None before the first one."""
-    try:
-        log = spark.read.parquet(f"{base}/{LOG}")
-    except AnalysisException:
-        return None
+    log = read_written(spark, f"{base}/{LOG}", LOG_SCHEMA)
     return log.agg(F.max("version")).first()[0]
 
 
@@ -65,71 +62,26 @@ def read_published(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(version_path(base, table, version))
 
 
-def merge_into(spark: SparkSession, base: str, table: str, incoming: DataFrame, keys: list[str]) -> DataFrame:
+def merge_into(
+    spark: SparkSession, base: str, table: str, incoming: DataFrame, keys: list[str], newest_by: list[str]
+) -> DataFrame:
     """Upsert ``incoming`` into the published ``table`` by ``keys`` and publish the result.
 
-    Stored rows whose key appears in ``incoming`` are replaced, the others kept;
-    a null key is a key value of its own.
-    The merged table is written as a new version and published atomically, so
-    running the same merge twice leaves the same rows.
+    Both hold one row per key. The row with the greater ``newest_by`` columns
+    stays, so an older delivery merged late never replaces a newer row; on equal
+    ones the incoming row does. A null key is a key value of its own. The merged
+    table is written as a new version and published atomically, so running the
+    same merge twice leaves the same rows.
     """
     version = new_version()
     stored_version = current_version(spark, base)
     merged = incoming
     if stored_version is not None:
         stored = spark.read.parquet(version_path(base, table, stored_version))
-        kept = join_null_safe(stored, incoming.select(*keys).distinct(), keys, "left_anti")
-        merged = kept.unionByName(incoming)
+        both = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
+        others = [c for c in incoming.columns if c not in keys and c not in newest_by]
+        newest = F.max(F.struct(*newest_by, "_incoming", *others)).alias("_row")
+        merged = both.groupBy(*keys).agg(newest).select(*keys, "_row.*").select(*incoming.columns)
     write_version(merged, base, table, version)
     mark_published(spark, base, version, [table])
     return read_published(spark, base, table)
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run (staging copies only)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
-
-
-UPSERT_BUCKETS = 64
-
-
-def upsert_buckets(
-    spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], buckets: int = UPSERT_BUCKETS
-) -> None:
-    """Upsert ``incoming`` by ``keys`` into a table stored in hash buckets of its keys.
-
-    Only buckets that hold an incoming key are rewritten (dynamic partition
-    overwrite), so the cost follows the size of the change, not of the table.
-    The new content of those buckets is staged first, because Spark cannot
-    overwrite a folder it is reading. Each incoming row carries the full new
-    state of its key, so repeating an upsert leaves the same rows.
-    """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    staging = f"{path.rstrip('/')}_staging/{new_version()}"
-    # Evaluate the incoming rows once; they are read twice below.
-    incoming.withColumn("bucket", bucket).write.parquet(f"{staging}/incoming")
-    fresh = spark.read.parquet(f"{staging}/incoming")
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        stored = None
-    content = fresh
-    if stored is not None:
-        touched = fresh.select("bucket").distinct()
-        kept = join_null_safe(
-            stored.join(touched, "bucket", "left_semi"), fresh.select(*keys).distinct(), keys, "left_anti"
-        )
-        content = kept.unionByName(fresh)
-    content.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{staging}/content")
-    (
-        spark.read.parquet(f"{staging}/content")
-        .hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    remove_own_folder(spark, staging)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Options that make a CSV copy read back exactly as written.
 CSV_WRITE_OPTIONS = {
@@ -43,6 +44,16 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
     return reader.schema(schema).csv(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows under ``path``; none before the first write. Any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)
 

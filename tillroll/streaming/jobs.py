@@ -10,8 +10,6 @@ matching ``read_*`` function.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.columns import money, safe_ratio, utc_midnight
 from tillroll.operators.dims import bounded_broadcast
 from tillroll.operators.lines import order_lines
-from tillroll.plans.publish import merge_into, read_published, upsert_buckets
+from tillroll.plans import keyed
 from tillroll.sources import landing as ld
 from tillroll.sources.tables import ITEM_COLUMNS, SCHEMAS
 from tillroll.streaming.sinks import read_batches, write_batch
@@ -40,20 +38,11 @@ def _start(df_writer, checkpoint: str, available_now: bool = True) -> StreamingQ
     return writer.start()
 
 
-def _upsert(base: str, table: str, keys: list[str]):
-    """Replace the published result by key; for small results (a row per status or hour)."""
+def _keep_current(path: str, keys: list[str]):
+    """Store each batch's changed keys in the keyed table at ``path``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch.sparkSession, base, table, batch, keys)
-
-    return sink
-
-
-def _upsert_buckets(path: str, keys: list[str]):
-    """Upsert changed keys into a bucketed table; for results with a row per customer or order."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(batch.sparkSession, path, batch, keys)
+        keyed.write_changes(batch.sparkSession, path, batch, keys)
 
     return sink
 
@@ -68,11 +57,13 @@ def start_revenue_by_status(items: DataFrame, headers: DataFrame, out: str, chec
         F.count(F.lit(1)).alias("order_count"),
         F.count("revenue").alias("priced_lines"),
     )
-    return _start(totals.writeStream.outputMode("update").foreachBatch(_upsert(out, "totals", ["status"])), checkpoint)
+    return _start(
+        totals.writeStream.outputMode("update").foreachBatch(_keep_current(f"{out}/totals", ["status"])), checkpoint
+    )
 
 
 def read_revenue_by_status(spark: SparkSession, out: str) -> DataFrame:
-    t = read_published(spark, out, "totals")
+    t = keyed.read_current(spark, f"{out}/totals", ["status"])
     return t.select(
         "status",
         money("total_revenue").alias("total_revenue"),
@@ -85,20 +76,20 @@ def read_revenue_by_status(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_customer_spend(items: DataFrame, headers: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Each customer's spend, lines and latest order date; changed customers are upserted per batch."""
+    """Each customer's spend, lines and latest order date; each batch stores the changed customers."""
     spend = order_lines(headers, items).groupBy("customer_id").agg(
         F.sum("revenue").alias("spend"),
         F.count(F.lit(1)).alias("lines"),
         F.max("order_date").alias("last_order_date"),
     )
     return _start(
-        spend.writeStream.outputMode("update").foreachBatch(_upsert_buckets(f"{out}/customer_spend", ["customer_id"])),
+        spend.writeStream.outputMode("update").foreachBatch(_keep_current(f"{out}/customer_spend", ["customer_id"])),
         checkpoint,
     )
 
 
 def read_customer_spend(spark: SparkSession, out: str) -> DataFrame:
-    t = spark.read.parquet(f"{out}/customer_spend")
+    t = keyed.read_current(spark, f"{out}/customer_spend", ["customer_id"])
     return t.select("customer_id", money("spend").alias("spend"), "lines", "last_order_date")
 
 
@@ -161,18 +152,19 @@ def start_order_status_state(updates: DataFrame, out: str, checkpoint: str) -> S
         .select("order_id", F.col("s.status").alias("status"), F.col("s.updated_at").alias("updated_at"), "events")
     )
     return _start(
-        state.writeStream.outputMode("update").foreachBatch(_upsert_buckets(f"{out}/order_status", ["order_id"])),
+        state.writeStream.outputMode("update").foreachBatch(_keep_current(f"{out}/order_status", ["order_id"])),
         checkpoint,
     )
 
 
 def read_order_status_state(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/order_status").select("order_id", "status", "updated_at", "events")
+    state = keyed.read_current(spark, f"{out}/order_status", ["order_id"])
+    return state.select("order_id", "status", "updated_at", "events")
 
 
 # Hourly status changes ---------------------------------------------------------
 
-HOURLY_LATENESS = dt.timedelta(hours=48)
+HOURLY_KEYS = ["window_start", "status"]
 
 
 def start_hourly_status_changes(
@@ -199,7 +191,7 @@ def start_hourly_status_changes(
     rows = counts.select(F.col("w.start").alias("window_start"), "status", "events")
     current = _start(
         rows.writeStream.outputMode("update").foreachBatch(
-            _upsert(out, "hourly_changes", ["window_start", "status"])
+            _keep_current(f"{out}/hourly_changes", HOURLY_KEYS)
         ),
         f"{checkpoint}/current",
     )
@@ -212,7 +204,8 @@ def start_hourly_status_changes(
 
 
 def read_hourly_status_changes(spark: SparkSession, out: str) -> DataFrame:
-    return read_published(spark, out, "hourly_changes").select("window_start", "status", "events")
+    counts = keyed.read_current(spark, f"{out}/hourly_changes", HOURLY_KEYS)
+    return counts.select("window_start", "status", "events")
 
 
 def read_final_hours(spark: SparkSession, out: str) -> DataFrame:

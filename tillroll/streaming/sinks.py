@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tillroll.sources.files import read_written
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -27,10 +28,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows of all written batches (or of those before ``before``), without the batch column."""
-    try:
-        df = spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    df = read_written(spark, path, f"{schema}, batch bigint")
     if before is not None:
         df = df.where(F.col("batch") < F.lit(before))
     return df.drop("batch")
