@@ -9,6 +9,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+from tillroll.sources.files import read_csv
 
 # Declared schemas of the raw tables, as the shop's loaders write them.
 PRODUCTS_SCHEMA = "product_id string, product_name string, category string, price decimal(12,2)"
@@ -40,8 +43,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw table with its declared schema, from ``<name>.parquet`` or else ``<name>.csv`` in ``data_dir``."""
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", SCHEMAS[name])
 
 
 @dataclass(frozen=True)
