@@ -24,22 +24,31 @@ TYPES = {
 }
 
 
+# Steps after which the settled calls are written as one table, which keeps plans short.
+STEPS_PER_TABLE = 16
+
+
 def steps(calls: DataFrame) -> DataFrame:
     """``call_id, step`` for ``call_id, needs``: 0 for a call that needs no other, else one more than all it needs.
 
     Calls that need each other in a circle, or such a call, or one that does not
-    exist, are left out. Each pass settles one step for all chats at once.
+    exist, are left out. Each pass settles one step for all chats at once, and
+    looks only at the calls settled in the pass before.
     """
     needs = saved(calls.select("call_id", F.explode(F.array_distinct("needs")).alias("need")), "needs")
-    wanted = saved(needs.groupBy("call_id").agg(F.count(F.lit(1)).alias("wanted")), "wanted")
-    every = calls.select("call_id").join(wanted, "call_id", "left_anti").withColumn("step", F.lit(0))
-    done = newest = saved(every, "steps")
+    waiting = saved(needs.groupBy("call_id").agg(F.count(F.lit(1)).alias("unmet")), "waiting")
+    newest = saved(calls.select("call_id").join(waiting, "call_id", "left_anti"), "steps")
+    done, step = newest.withColumn("step", F.lit(0)), 0
     while not newest.isEmpty():
-        met = needs.join(done.withColumnRenamed("call_id", "need"), "need")
-        ready = met.groupBy("call_id").agg(F.count(F.lit(1)).alias("met"), (F.max("step") + 1).alias("step"))
-        ready = ready.join(wanted, "call_id").where("met = wanted").select("call_id", "step")
-        newest = saved(ready.join(done, "call_id", "left_anti"), "steps")
-        done = done.unionByName(newest)
+        step += 1
+        met = needs.join(newest.withColumnRenamed("call_id", "need"), "need").groupBy("call_id").count()
+        left = F.col("unmet") - F.coalesce("count", F.lit(0))
+        waiting = saved(waiting.join(met, "call_id", "left").select("call_id", left.alias("unmet")), "waiting")
+        newest = waiting.where("unmet = 0").select("call_id")
+        waiting = waiting.where("unmet > 0")
+        done = done.unionByName(newest.withColumn("step", F.lit(step)))
+        if step % STEPS_PER_TABLE == 0:
+            done = saved(done, "steps")
     return done
 
 
