@@ -139,12 +139,21 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     rows += [(5, " ".join(many[:600] * 2)), (6, " ".join(many[300:] * 2))]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(texts, "doc_id").collect()}
-    assert got[1] == got[2] and got[3] == got[4] == "0000" * fingerprints.BINS
+    assert got[1] == got[2] and got[3] == got[4] == "0000" * fingerprints.SAMPLES
     pair = spark.createDataFrame([(got[5], got[6])], "a string, b string")
     # 300 of 900 words are common.
     assert abs(pair.select(fingerprints.likeness("a", "b")).first()[0] - 1 / 3) < 0.2
 
 
+def test_fingerprints_weigh_a_frequent_word_in_full(spark):
+    # The repeated word makes up 600 of 1,000 words, the others differ.
+    rows = [(i, "often " * 600 + " ".join(f"{i}-{k}" for k in range(200))) for i in range(2)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(texts, "doc_id").collect()}
+    pair = spark.createDataFrame([(got[0], got[1])], "a string, b string")
+    assert abs(pair.select(fingerprints.likeness("a", "b")).first()[0] - 0.6) < 0.2
+
+
 def test_quality_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

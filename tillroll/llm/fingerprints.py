@@ -1,13 +1,11 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a bag of words weighted by their counts. Every word draws, from
-its own hash, two gamma variates and a uniform one; they give it a level within
-its weight and a rank. Words are dealt into bins by their hash, and in each bin
-the word of the smallest rank becomes the sample, together with its level. Two
-documents agree in a bin with a probability equal to the generalised Jaccard
-similarity of the weights that fall into it: the sum of the smaller counts
-divided by the sum of the larger ones. Dealing the words into bins draws each
-word once, not once for every sample.
+A document is a bag of words weighted by their counts. Each occurrence of a word
+is an element of its own: the word and the occurrence's number, from 1 to the
+count. For every sample, every element of the document draws a hash, and the
+element of the smallest one becomes the sample. Two documents agree in a sample
+with a probability equal to the generalised Jaccard similarity of their weights:
+the sum of the smaller counts divided by the sum of the larger ones.
 
 Everything is column expressions. The words are counted and sampled where a
 document's text already lies after one shuffle by its id.
@@ -19,73 +17,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved, with_position
-from tillroll.llm.words import WORD
 
-# Samples of a fingerprint. The similarity's standard error is at most 0.5 / sqrt(BINS).
-BINS = 64
-
-# Bits of a hash that make one uniform number.
-_UNIFORM = 16
-
-
-def _uniform(drawn: Column, place: int) -> Column:
-    bits = F.shiftright(drawn, place * _UNIFORM).bitwiseAND((1 << _UNIFORM) - 1)
-    return (bits + 0.5) / float(1 << _UNIFORM)
+# Samples of a fingerprint. The similarity's standard error is at most 0.5 / sqrt(SAMPLES).
+SAMPLES = 64
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     """``keys`` and ``fingerprint`` for each row of ``keys, text``; the keys tell rows apart.
 
-    The fingerprint is a string of 4 hexadecimal digits per bin, equal for equal
-    texts; 0000 marks a bin without words, as all are in an empty or null text.
+    The fingerprint is a string of 4 hexadecimal digits per sample, equal for equal
+    texts; all digits are 0 for a text without words, such as an empty or null one.
     Words are runs of characters other than ASCII white space, as spelled.
     """
     spaced = F.translate("text", "\t\n\x0b\f\r", "     ")
     words = texts.select(*keys, F.explode_outer(F.split(spaced, " ")).alias("word"))
     # The empty word between two spaces stays, without a weight, so that no text is lost.
-    counted = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(
-        F.sum(F.when(F.col("word") != "", 1)).cast("double").alias("weight")
-    )
-    drawn = counted.select(
-        *keys,
-        "weight",
-        F.xxhash64("word", F.lit(1)).alias("drawn"),
-        F.xxhash64("word", F.lit(2)).alias("more"),
-    )
-    # The sum of two exponential variates is a gamma variate of shape 2.
-    drawn = drawn.select(
-        *keys,
-        "weight",
-        "more",
-        (-F.ln(_uniform(F.col("drawn"), 0) * _uniform(F.col("drawn"), 1))).alias("r"),
-        F.ln(-F.ln(_uniform(F.col("drawn"), 2) * _uniform(F.col("drawn"), 3))).alias("log_c"),
-        _uniform(F.col("more"), 0).alias("beta"),
-    )
-    levels = drawn.select("*", F.floor(F.ln("weight") / F.col("r") + F.col("beta")).alias("level"))
-    rank = F.col("log_c") - F.col("r") * (F.col("level") - F.col("beta") + 1)
-    # Ranks lie far within 2^10 of zero; 20 bits follow the point. The lower half tells word and level.
-    scaled = F.shiftleft(((rank + 1024.0) * float(1 << 20)).cast("long"), 31)
-    identity = F.shiftrightunsigned(F.col("more").bitwiseXOR(F.shiftleft("level", 40)), 33)
-    bin_ = F.shiftright("more", 16).bitwiseAND(BINS - 1).cast("int")
-    best = levels.groupBy(*keys, bin_.alias("bin")).agg(F.min(scaled.bitwiseOR(identity)).alias("sample"))
-    # Four bins of 16 bits make a long, the first in the highest bits.
-    short = F.coalesce(F.col("sample").bitwiseAND(0xFFFF).bitwiseOR(1), F.lit(0))
-    placed = F.expr("shiftleft(short, (3 - bin % 4) * 16)")
-    best = best.withColumn("short", short)
-    packed = [F.bit_or(F.when(F.shiftright("bin", 2) == k, placed).otherwise(0)) for k in range(BINS // 4)]
-    digits = [F.lpad(F.hex(x), 16, "0") for x in packed]
-    return best.groupBy(*keys).agg(F.concat(*digits).alias("fingerprint"))
+    counted = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.sum(F.when(F.col("word") != "", 1)).alias("weight"))
+    numbered = counted.select(*keys, "word", F.explode_outer(F.sequence(F.lit(1).cast("long"), "weight")).alias("number"))
+    elements = numbered.select(*keys, "number", F.xxhash64("word", "number").alias("element"))
+    least = [F.min(F.xxhash64("element", F.lit(i))).alias(f"least_{i}") for i in range(SAMPLES)]
+    drawn = elements.groupBy(*keys).agg(F.count("number").alias("n_words"), *least)
+    # The lowest bits of the smallest hash are as good as random; the last one is set, as 0 means no words.
+    digits = [F.lpad(F.hex(F.col(f"least_{i}").bitwiseAND(0xFFFF).bitwiseOR(1)), 4, "0") for i in range(SAMPLES)]
+    fingerprint = F.when(F.col("n_words") > 0, F.concat(*digits)).otherwise("0000" * SAMPLES)
+    return drawn.select(*keys, fingerprint.alias("fingerprint"))
 
 
 def likeness(one: str, other: str) -> Column:
-    """Share of bins in which two fingerprints agree, of those in which either has words; 1 if none has."""
-    places = F.sequence(F.lit(1), F.lit(4 * BINS - 3), F.lit(4))
-    pairs = F.transform(
-        places, lambda i: F.struct(F.substring(one, i, F.lit(4)).alias("a"), F.substring(other, i, F.lit(4)).alias("b"))
-    )
-    used = F.filter(pairs, lambda p: (p.a != "0000") | (p.b != "0000"))
-    equal = F.size(F.filter(used, lambda p: p.a == p.b))
-    return F.coalesce(F.try_divide(equal, F.size(used)), F.lit(1.0))
+    """Share of samples in which two fingerprints agree; 1 if neither text has words."""
+    places = F.sequence(F.lit(1), F.lit(4 * SAMPLES - 3), F.lit(4))
+    equal = F.filter(places, lambda i: F.substring(one, i, F.lit(4)) == F.substring(other, i, F.lit(4)))
+    return F.size(equal) / F.lit(float(SAMPLES))
 
 
 def _following(docs: DataFrame) -> DataFrame:
