@@ -32,7 +32,7 @@ def test_nearest_equals_all_scores(spark):
 
 
 def test_tool_calls_are_ordered_checked_and_canonical(spark):
-    # Made-up calls: a chain, a circle, bad arguments, a repeated id.
+    # Made-up calls: a chain, a circle, bad arguments, an id used in two chats and twice in one.
     calls = [
         (1, 1, "a", "find", '{"q": "x", "n": 2}', None),
         (1, 3, "b", "find", '{"n": "2", "z": 1}', ["a"]),
@@ -41,11 +41,15 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
         (1, 9, "e", "find", '{"q": ""}', ["d"]),
         (2, 1, "a", "find", None, None),
         (2, 2, None, None, None, None),
+        (2, 3, "b", "find", '{"q": "y"}', ["a"]),
+        (2, 5, "b", "find", '{"q": "z"}', ["b"]),
     ]
     calls = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
-    results = spark.createDataFrame([("a", "found"), ("b", ""), ("lost", "?")], "call_id string, content string")
+    results = [(1, "a", "found"), (1, "b", ""), (1, "lost", "?"), (2, "b", "second"), (2, "b", "third")]
+    results = spark.createDataFrame(results, "conv_id long, call_id string, content string")
     tools = {"find": {"q": ("string", True), "n": ("integer", False)}}
-    got = {r.call_id: r for r in linked_tool_calls(calls, results, tools).collect()}
+    rows = linked_tool_calls(calls, results, tools).collect()
+    got = {r.call_id: r for r in rows if r.conv_id == 1}
     assert {k: r.step for k, r in got.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": None}
     assert got["a"].problems == []
     assert got["a"].message == '{"arguments":{"n":2,"q":"x"},"id":"a","name":"find","result":"found","step":0}'
@@ -53,3 +57,9 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
     assert got["c"].problems == ["arguments are no JSON object", "no result"]
     assert got["d"].problems == ["unknown tool", "needs cannot be met", "no result"]
     assert json.loads(got["e"].message)["arguments"] == {"q": ""}
+    other = {r.turn: r for r in rows if r.conv_id == 2}
+    assert {k: (r.call_id, r.step) for k, r in other.items()} == {1: ("a", 0), 3: ("b", 1), 5: ("b", 2)}
+    assert other[1].problems == ["arguments are no JSON object", "no result"]
+    assert other[3].problems == ["several results"] and json.loads(other[3].message)["result"] == "second"
+    assert other[5].problems == ["repeated call id", "no result"]
+    assert json.loads(other[5].message)["arguments"] == {"q": "z"}
