@@ -121,6 +121,15 @@ def test_mixture_meets_targets(docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_short_documents_make_up_for_a_long_one(spark):
+    # Half of each source is wanted: 20,000 words, with or without the long document.
+    rows = [(f"{s}-{i}", f"s{s}", 100 if i else 20_000, 0.5) for s in range(12) for i in range(201)]
+    shares = spark.createDataFrame(rows, "key string, source string, size long, p double").selectExpr("key AS row_id", "*")
+    chosen = mixing.rounded(shares).where("extra").join(shares, "row_id").collect()
+    assert {s: sum(r["size"] for r in chosen if r.source == f"s{s}") for s in range(12)} == dict.fromkeys(range(12), 20_000)
+    assert 0 < sum(r["size"] == 20_000 for r in chosen) < 12
+
+
 def test_shards_are_even_and_keep_groups(docs):
     sized = docs.selectExpr("doc_id", "length(coalesce(text, '')) + 1L AS size", "md5(text) AS `group`")
     rows = shards.sharded(sized, lambda sizes: shards.even_pack(sizes, 4)).collect()

@@ -2,18 +2,15 @@
 
 Each source gets a target number of words. A document's expected number of
 copies is its source's target divided by the source's size; its whole part is
-certain and the rest a probability. Pivotal rounding makes the probabilities 0
-or 1 without changing a source's words: of two documents, one passes words to
-the other until one of them is decided. This runs as a reduction tree, in which
-every node settles a bounded group and hands one open document on. Only ids and
-numbers are shuffled, never texts.
+certain and the rest a probability. Rows are drawn by systematic sampling, size
+class by size class from the longest documents down. What a class takes too much
+or too little changes the probability in the classes below it, so that short
+documents make up for long ones. Only ids and numbers are shuffled, never texts.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved, with_position
@@ -24,12 +21,6 @@ WEIGHTS = (1, 2, 3)
 # No source and no document counts more than this many times.
 MOST_COPIES = 3
 
-# Children of one node of the reduction tree, as a power of two.
-FAN_BITS = 7
-
-# Where the list of decided documents starts.
-NONE_DONE = "CAST(array() AS array<struct<row_id: bigint, extra: boolean>>)"
-
 
 def targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """``source, source_size, target`` for ``source, size`` rows.
@@ -61,95 +52,78 @@ def targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES)
     return weighted.select("source", "source_size", F.least(F.col("weight") * per_weight, limit).alias("target"))
 
 
-def _settle(group: Column) -> Column:
-    """Fold a group of open documents pairwise: all are decided but the last one left open.
-
-    Of the open document s and the next one e, either e passes words to s or s
-    to e, as many as possible, with the odds that keep every probability.
-    """
-
-    def step(state: Column, e: Column) -> Column:
-        s = state.open
-        s_free, s_held = (1 - s.p) * s.size, s.p * s.size
-        e_free, e_held = (1 - e.p) * e.size, e.p * e.size
-        up, down = F.least(s_free, e_held), F.least(s_held, e_free)
-        to_s = (e.chance * (up + down) < down) | (s.p >= 1)
-        s_done = F.when(to_s, s_free <= e_held).otherwise(s_held <= e_free)
-        moved = F.when(to_s, up).otherwise(-down)
+def _drawn(offset: Column) -> Column:
+    """Whether systematic sampling with ``share`` takes the row at ``position`` of the class that starts at ``first``."""
+    before = F.col("position") - F.col("first")
+    return F.floor(F.col("share") * (before + 1) + offset) > F.floor(F.col("share") * before + offset)
 
-        def opened(row: Column, p: Column) -> Column:
-            return F.struct(row.chance.alias("chance"), row.row_id.alias("row_id"), row.size.alias("size"), p.alias("p"))
 
-        left = F.when(s_done, opened(e, e.p - moved / e.size)).otherwise(opened(s, s.p + moved / s.size))
-        # Who is decided: s with a copy if it received words, or e with one if it did.
-        gets = s_done == to_s
-        done = F.struct(F.when(s_done, s.row_id).otherwise(e.row_id).alias("row_id"), gets.alias("extra"))
-        return F.struct(left.alias("open"), F.concat(state.done, F.array(done)).alias("done"))
+def _draw_class(rows: DataFrame, group: DataFrame) -> DataFrame:
+    """``source, class, first, share, offset, taken``: how to draw one size class of each source, and its words.
 
-    start = F.struct(group[0].alias("open"), F.expr(NONE_DONE).alias("done"))
-    return F.aggregate(F.slice(group, 2, F.greatest(F.size(group) - 1, F.lit(0))), start, step)
-
-
-def _settle_last(group: Column) -> Column:
-    """Decide a source's last open documents, one per size class, largest first.
-
-    Each gets a copy if the words still open suffice for it; a smallest one also
-    if that comes nearer. What stays open is less than about its size.
+    The share is that of the words still wanted in those still open. Of a random
+    offset, the lowest and the highest, the first counts after which the smaller
+    rows can still meet the target, else the one that misses it least.
     """
-
-    def step(state: Column, e: Column) -> Column:
-        need = F.when(e.size <= state.least, e.size / 2).otherwise(e.size)
-        takes = state.left >= need
-        done = F.struct(e.row_id.alias("row_id"), takes.alias("extra"))
-        return F.struct(
-            (state.left - F.when(takes, e.size).otherwise(F.lit(0.0))).alias("left"),
-            state.least.alias("least"),
-            F.concat(state.done, F.array(done)).alias("done"),
-        )
-
-    words = F.aggregate(group, F.lit(0.0), lambda total, e: total + e.p * e.size)
-    start = F.struct(
-        words.alias("left"),
-        F.array_min(F.transform(group, lambda e: e.size)).alias("least"),
-        F.expr(NONE_DONE).alias("done"),
+    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("wanted") / F.col("open")))
+    chance = F.shiftrightunsigned(F.xxhash64("source", "class"), 11) / float(1 << 53)
+    group = group.withColumn("share", share).withColumn("chance", chance)
+    offsets = [F.col("chance"), F.lit(0.0), F.lit(1 - 2.0**-20)]
+    taken = [F.sum(F.when(_drawn(x), F.col("size")).otherwise(0.0)).alias(f"taken_{i}") for i, x in enumerate(offsets)]
+    tried = rows.join(group, ["source", "class"]).groupBy(group.columns).agg(*taken)
+
+    def choice(i: int, offset: Column) -> Column:
+        words = F.col(f"taken_{i}")
+        left, below = F.col("wanted") - words, F.col("open") - F.col("words")
+        # Less than half a word is a rounding error.
+        missed = F.greatest(-left, left - below, F.lit(0.5))
+        return F.struct(missed.alias("missed"), F.lit(i).alias("place"), offset.alias("offset"), words.alias("taken"))
+
+    best = F.array_min(F.array(*(choice(i, x) for i, x in enumerate(offsets)))).alias("best")
+    return tried.select("source", "class", "first", "share", best).select(
+        "source", "class", "first", "share", "best.offset", "best.taken"
     )
-    return F.aggregate(F.reverse(group), start, step).done
 
 
 def rounded(shares: DataFrame) -> DataFrame:
-    """``row_id, extra`` for ``row_id, source, size, p``: whether each row with 0 < p < 1 gets a copy.
+    """``row_id, extra`` for ``row_id, key, source, size, p``: whether each row gets a copy.
 
-    Per source, the sizes of the rows chosen add up to the sum of p * size but
-    for about the smallest open row's size. Sizes must be positive.
+    All rows of a source have the same p, with 0 < p < 1. Per source, the sizes of
+    the rows chosen add up to the sum of p * size but for about the smallest row's
+    size, or as near as a row allows that is longer than all smaller ones
+    together. Sizes must be positive.
     """
-    columns = ["source", "class", "hash", "chance", "row_id", "size", "p"]
-    opened = saved(
-        shares.select(
-            "source",
-            F.floor(F.log2("size")).alias("class"),
-            F.xxhash64(F.col("key"), F.lit(1)).alias("hash"),
-            (F.shiftrightunsigned(F.xxhash64(F.col("key"), F.lit(2)), 11) / float(1 << 53)).alias("chance"),
-            "row_id",
-            F.col("size").cast("double").alias("size"),
-            "p",
-        ),
-        "open",
+    rows = shares.select(
+        F.struct("source").alias("source"),  # equal to itself even if the source is null
+        F.floor(F.log2("size")).alias("class"),
+        F.col("size").cast("double").alias("size"),
+        F.xxhash64("key").alias("hash"),
+        "row_id",
+        "p",
+    )
+    order = [F.col("source"), F.col("size").desc(), F.col("hash"), F.col("row_id")]
+    rows = saved(with_position(rows, *order).drop("hash"), "open")
+    groups = rows.groupBy("source", "class").agg(
+        F.min("position").alias("first"), F.sum("size").alias("words"), F.sum(F.col("p") * F.col("size")).alias("held")
     )
-    levels = max(1, math.ceil(math.log2(max(opened.count(), 2)) / FAN_BITS))
-    decided = []
-    for level in reversed(range(levels)):
-        node = F.col("hash").bitwiseAND((1 << (FAN_BITS * level)) - 1)
-        group = F.sort_array(F.collect_list(F.struct("chance", "row_id", "size", "p")))
-        settled = opened.groupBy("source", "class", node.alias("hash")).agg(_settle(group).alias("state"))
-        settled = saved(settled, "settled")
-        decided.append(settled.select(F.inline("state.done")))
-        opened = settled.select("source", "class", "hash", "state.open.*").select(columns)
-    last = F.sort_array(F.collect_list(F.struct("size", "row_id", "p")))
-    decided.append(opened.groupBy("source").agg(_settle_last(last).alias("done")).select(F.inline("done")))
-    every = decided[0]
-    for part in decided[1:]:
-        every = every.unionByName(part)
-    return every
+    source = Window.partitionBy("source")
+    upwards = source.orderBy("class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    groups = groups.withColumn("open", F.sum("words").over(upwards)).withColumn("held", F.sum("held").over(source))
+    groups = saved(groups, "classes")
+    done = None
+    for (size_class,) in groups.select("class").distinct().orderBy(F.desc("class")).collect():
+        group = groups.where(F.col("class") == size_class)
+        if done is None:
+            group = group.withColumn("wanted", F.col("held"))
+        else:
+            before = done.groupBy("source").agg(F.sum("taken").alias("before"))
+            group = group.join(before, "source", "left")
+            group = group.withColumn("wanted", F.col("held") - F.coalesce("before", F.lit(0.0))).drop("before")
+        drawn = _draw_class(rows.where(F.col("class") == size_class), group)
+        done = saved(drawn if done is None else done.unionByName(drawn), "drawn")
+    if done is None:
+        return rows.select("row_id", F.lit(False).alias("extra"))
+    return rows.join(done, ["source", "class"]).select("row_id", _drawn(F.col("offset")).alias("extra"))
 
 
 def mixed(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
