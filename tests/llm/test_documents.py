@@ -88,26 +88,42 @@ def test_token_counts_equal_the_library(docs, library):
     assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in rows} == wanted
 
 
-def test_language_model_adds_up_plain_probabilities(docs):
+def test_language_model_adds_up_plain_probabilities(docs, monkeypatch):
+    # Several slices of the keys and several blocks of texts.
+    monkeypatch.setattr(language_model, "SLICE_KEYS", 5000)
     learned = {i for i in range(len(TEXTS)) if i % 3}
-    rows = language_model.scored(docs.selectExpr("doc_id", "text", "doc_id % 3 != 0 AS training")).collect()
+    rows = language_model.scored(docs.selectExpr("doc_id", "text", "doc_id % 3 != 0 AS training", "source")).collect()
     tokens = {i: [*words(text), 0] for i, text in enumerate(TEXTS)}
     count = Counter(w for i in learned for w in tokens[i])
-    pairs = Counter(p for i in learned for p in zip([1, *tokens[i]], tokens[i]))
-    state, n, m = Counter({**count, 1: len(learned)}), sum(count.values()), language_model.PRIOR
+    runs = Counter(run for i in learned for k in (1, 2) for run in zip(*([*[1] * j, *tokens[i]] for j in range(k, -1, -1))))
+    n, m = sum(count.values()), language_model.PRIOR
+    for state in ((1,), (1, 1)):
+        runs[state] = len(learned)
+    runs.update({(w,): c for w, c in count.items()})
 
     def base(w):
         return (count[w] + 0.5) / (n + 0.5 * (len(count) + 1))
 
+    def chance(state, w):
+        lower = chance(state[1:], w) if state[1:] else base(w)
+        return (runs[(*state, w)] + m * lower) / (runs[state] + m)
+
     assert len(rows) == len(TEXTS)
     for r in rows:
         w = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(count[x] > 0 for x in w), n)
         assert r.base_score == pytest.approx(sum(math.log10(base(x)) for x in w))
-        steps = ((pairs[p] + m * base(p[1])) / (state[p[0]] + m) for p in zip([1, *w], w))
+        steps = (chance((u, v), x) for u, v, x in zip([1, 1, *w], [1, *w], w))
         assert r.score == pytest.approx(sum(map(math.log10, steps)))
 
 
+def test_language_model_of_nothing_and_of_untrained_texts(docs, empty):
+    assert language_model.scored(empty.selectExpr("doc_id", "text", "true AS training")).count() == 0
+    rows = language_model.scored(docs.selectExpr("doc_id", "text", "CAST(null AS boolean) AS training")).collect()
+    assert len(rows) == len(TEXTS) and {(r.training, r.n_known, r.train_tokens) for r in rows} == {(False, 0, 0)}
+    assert all(r.score == pytest.approx(r.n_tokens * math.log10(0.5 / 0.5)) for r in rows)
+
+
 def test_mixture_meets_targets(docs, empty):
     sized = docs.selectExpr("doc_id", "doc_id AS key", "source", "50 + doc_id AS size")
     rows = mixing.mixed(sized).collect()

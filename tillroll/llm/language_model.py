@@ -1,203 +1,228 @@
-"""Scoring texts with a word bigram model learned from the same collection.
+"""Scoring texts with an n-gram model learned from the same collection.
 
-The model is a weighted backoff automaton. A state is the word just read. It has
-an arc to each word that followed it in training, weighted with the smoothed
-probability, and a failure arc to the state without context, taken for all other
-words. One traversal from left to right carries the state and adds up weights.
+The model is a weighted backoff automaton. A state is the words just read, two
+at most. It has an arc to each word that followed them in training, weighted
+with the smoothed probability, and a failure arc to the state without its
+earliest word, taken for all other words. One traversal from left to right
+carries the state and adds up weights.
 
-With c(w) a word's count, c(v w) that of a pair and P(w) the smoothed word
-probability, an arc weighs log10((c(v w) + m P(w)) / (c(v) + m)) and the failure
+With c(v w) the count of word w in state v and P(w) its probability one state
+further down, an arc weighs log10((c(v w) + m P(w)) / (c(v) + m)) and the failure
 arc log10(m / (c(v) + m)), so that each state's probabilities add up to one.
 
-No task needs the whole automaton. Texts are read in blocks; a block asks for
-the counts of its own distinct words and pairs, which also carry its share of
-the training counts, and gets back the totals in the order asked. So a frequent
-word costs no more than a rare one, and the traffic follows the input.
+No task needs the whole automaton. Texts are turned into blocks of word numbers
+once; a block asks for the counts of its own distinct words and word runs, which
+also carry its share of the training counts, and gets back the totals in the
+order asked. So a frequent word costs no more than a rare one, and the traffic
+follows the input.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved
 from tillroll.llm.words import hashed_words, mix
 
-# Weight m of the word probabilities in a state, in observations.
+# Words of the longest run that is counted.
+ORDER = 3
+
+# Weight m of the probabilities one state further down, in observations.
 PRIOR = 20.0
 
-# Texts of one block, at most.
-BLOCK_ROWS = 8192
+# Keys whose counts are added up in one task, at most and before repeated ones are merged.
+SLICE_KEYS = 1 << 22
 
-# What stands for the end of each text among the words, and for its start as a state.
+# What stands for the end of each text among the words, and for what lies before its start.
 END, START = np.uint64(1), np.uint64(2)
 
+BLOCKS = """block long, doc_ids array<long>, training array<boolean>, sizes array<long>,
+words binary, places binary, tokens long, starts long"""
+
 
 def training(doc_id: str = "doc_id") -> Column:
     """Whether a document is learned from: all but every fifth by checksum of its id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 != 1, F.lit(True))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, each followed by an end, and the offsets of each text's tokens."""
-    parts, sizes = [], []
-    for _, words, at in hashed_words(texts):
-        parts.append(np.insert(words, at[1:], END))
-        sizes.append(np.diff(at) + 1)
-    ends = np.cumsum(np.concatenate(sizes)) if sizes else np.empty(0, np.int64)
-    return np.concatenate(parts) if parts else np.empty(0, np.uint64), np.concatenate([[0], ends])
-
+def _small(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 in as few bytes each as the greatest needs."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
 
-def _pairs(tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The state before each token, and a key for both together."""
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[at[:-1]] = START
-    return before, mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
+def _numbers(data: bytes, count: int) -> np.ndarray:
+    """What ``_small`` made of ``count`` numbers."""
+    return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64)
 
-def _keys(tokens: np.ndarray, pairs: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words and pairs, sorted, with each token's place in them; words are even, pairs odd.
 
-    A key's slice is its place in the range of all keys, so slices are runs.
-    """
-    every = np.concatenate([tokens & ~np.uint64(1), pairs | np.uint64(1)])
-    keys, places = np.unique(every, return_inverse=True)
-    return keys, places, _slice_of(keys, slices)
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, all first bytes first, so that the common zeros compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` with the number of the block of neighbouring rows that each belongs to."""
-    row = F.monotonically_increasing_id()
-    return docs.withColumn("block", F.floor(row / BLOCK_ROWS))
-
-
-def _asked(docs: DataFrame, slices: int) -> DataFrame:
-    """Per block and slice of the keys: the block's keys with their counts in its training texts."""
-
-    def ask(block: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches).combine_chunks()
-        tokens, at = _tokens(table["text"].combine_chunks())
-        _, pairs = _pairs(tokens, at)
-        keys, places, part = _keys(tokens, pairs, slices)
-        learned = np.repeat(table["training"].to_numpy(), np.diff(at))
-        counts = np.bincount(places[np.tile(learned, 2)], minlength=len(keys)).astype(np.int32)
-        cuts = np.searchsorted(part, np.arange(slices + 1))
-        used = np.flatnonzero(np.diff(cuts))
-        ranges = [slice(cuts[k], cuts[k + 1]) for k in used]
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(used),
-                pa.array(np.full(len(used), block)),
-                pa.array([keys[r].tobytes() for r in ranges], pa.binary()),
-                pa.array([counts[r].tobytes() for r in ranges], pa.binary()),
-            ],
-            names=["slice", "block", "keys", "counts"],
-        )
+    """Texts of about equal bytes together as one row of word numbers; a longer text has a row of its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, held = None, []
+        block = TaskContext.get().partitionId() << 33
         for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            cuts = np.flatnonzero(np.diff(blocks, prepend=blocks[:1] - 1, append=blocks[-1:] + 1))
-            for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                if held and blocks[lo] != now:
-                    yield ask(now, held)
-                    held = []
-                now = blocks[lo]
-                held.append(batch.slice(lo, hi - lo))
-        if held:
-            yield ask(now, held)
+            for first, hashes, at in hashed_words(batch.column("text")):
+                tokens = np.insert(hashes, at[1:], END)
+                words, places = np.unique(tokens, return_inverse=True)
+                rows = batch.slice(first, len(at) - 1)
+                learned = rows.column("training")
+                columns = {
+                    "block": [block],
+                    "doc_ids": [rows.column("doc_id").to_pylist()],
+                    "training": [learned.to_pylist()],
+                    "sizes": [np.diff(at) + 1],
+                    "words": [words.tobytes()],
+                    "places": [_small(places)],
+                    "tokens": [len(tokens)],
+                    "starts": [learned.true_count],
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+                block += 1
+
+    return docs.select("doc_id", "text", "training").mapInArrow(run, BLOCKS)
+
+
+def _runs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's keys for the runs of 1 to ``ORDER`` words that end at each token, one row per length.
+
+    Also where each text begins among the tokens, and their sizes. Keys of words
+    are even, those of longer runs odd.
+    """
+    sizes = np.asarray(row["sizes"])
+    begins = np.cumsum(sizes) - sizes
+    tokens = np.frombuffer(row["words"], np.uint64)[_numbers(row["places"], row["tokens"])]
+    keys = np.empty((ORDER, len(tokens)), np.uint64)
+    keys[0] = tokens
+    before = tokens
+    for k in range(1, ORDER):
+        before = np.roll(before, 1)
+        before[begins] = START
+        keys[k] = mix(keys[k - 1] * np.uint64(0x9E3779B97F4A7C15) + before)
+    keys[0] &= ~np.uint64(1)
+    keys[1:] |= np.uint64(1)
+    return keys, begins, sizes
+
+
+def _asked(blocks: DataFrame, slices: int) -> DataFrame:
+    """Per block and slice of the keys: the block's keys with their counts in its training texts.
+
+    A key's slice is its place in the range of all keys.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            runs, _, sizes = _runs(row)
+            keys, places = np.unique(runs, return_inverse=True)
+            learned = np.tile(np.repeat(np.array(row["training"], bool), sizes), ORDER)
+            counts = np.bincount(places.ravel()[learned], minlength=len(keys))
+            part = ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=slices))
+            ranges = [slice(lo, hi) for lo, hi in zip(cuts, cuts[1:])]
+            columns = {
+                "slice": part[cuts[:-1]],
+                "block": np.full(len(ranges), row["block"]),
+                "keys": [_packed(keys[r]) for r in ranges],
+                "counts": [_small(counts[r]) for r in ranges],
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("text", "training", "block").mapInArrow(run, "slice long, block long, keys binary, counts binary")
+    return blocks.mapInArrow(ask, "slice long, block long, keys binary, counts binary")
 
 
 def _answered(asked: DataFrame) -> DataFrame:
     """Per block and slice the total counts of the keys asked for, in their order, and sums over the slice."""
 
     def total(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
-        counts = [np.frombuffer(x.as_buffer(), np.int32) for x in table["counts"]]
+        keys = [_unpacked(x.as_buffer()) for x in table["keys"]]
+        sizes = [len(k) for k in keys]
+        counts = np.concatenate([_numbers(x.as_buffer(), n) for x, n in zip(table["counts"], sizes)])
         known, places = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(places, np.concatenate(counts), len(known)).astype(np.int64)
+        totals = np.bincount(places, counts, len(known)).astype(np.int64)
         words = totals[known & np.uint64(1) == 0]
-        answers = np.split(totals[places], np.cumsum([len(k) for k in keys])[:-1])
         first = np.arange(len(keys)) == 0
         return pa.table(
             {
                 "slice": table["slice"],
                 "block": table["block"],
-                "totals": pa.array([x.tobytes() for x in answers], pa.binary()),
+                "size": pa.array(sizes, pa.int64()),
+                "totals": pa.array([_small(x) for x in np.split(totals[places], np.cumsum(sizes)[:-1])], pa.binary()),
                 "tokens": pa.array(first * words.sum()),
                 "words": pa.array(first * np.count_nonzero(words)),
             }
         )
 
-    return asked.groupBy("slice").applyInArrow(
-        total, "slice long, block long, totals binary, tokens long, words long"
-    )
+    schema = "slice long, block long, size long, totals binary, tokens long, words long"
+    return asked.groupBy("slice").applyInArrow(total, schema)
 
 
 def scored(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     """Scores of ``doc_id, text, training``: texts with ``training`` are learned from, all are scored.
 
-    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``. Words
-    are runs of bytes other than ASCII white space, A-Z as a-z; each text ends
-    with one more token. ``n_known`` tokens occur in training. ``base_score``
-    adds log10((c + 0.5) / (N + 0.5 (V + 1))) for a token's count c among N
-    training tokens of V kinds; ``score`` is the automaton's log10 probability.
-    A null text is an empty one: just its end.
-
-    The documents are read twice and must come in the same order both times, as
-    they do from files; results of a shuffle should be written first.
+    Returns ``doc_id, training, n_tokens, n_known, train_tokens, base_score,
+    score``. Words are runs of bytes other than ASCII white space, A-Z as a-z;
+    each text ends with one more token. ``n_known`` tokens occur in training.
+    ``base_score`` adds log10((c + 0.5) / (N + 0.5 (V + 1))) for a token's count c
+    among N training tokens of V kinds; ``score`` is the automaton's log10
+    probability. A null text is an empty one: just its end. A null ``training``
+    counts as false. Repeated rows count and return each time; other columns are
+    ignored.
     """
-    spark = docs.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = _blocks(docs)
+    blocks = saved(_blocks(docs.withColumn("training", F.coalesce("training", F.lit(False)))), "blocks")
+    size = blocks.agg(F.sum("tokens").alias("tokens"), F.sum("starts").alias("starts")).first()
+    slices = math.ceil(ORDER * (size.tokens or 1) / SLICE_KEYS)
+    starts = size.starts or 0
     answers = saved(_answered(_asked(blocks, slices)), "counts")
-    sums = answers.agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words"), F.count("*").alias("n")).first()
+    sums = answers.agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
     n, kinds = sums.tokens or 0, sums.words or 0
-    starts = docs.where("training").count()
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        tokens, at = _tokens(texts["text"].combine_chunks())
-        before, pairs = _pairs(tokens, at)
-        keys, places, _ = _keys(tokens, pairs, slices)
-        parts = counts.sort_by("slice")["totals"]
-        totals = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in parts])
-        if len(totals) != len(keys):
-            raise ValueError("the documents came in another order when read again; write them to files first")
-        word, pair = totals[places[: len(tokens)]], totals[places[len(tokens) :]]
-        base = (word + 0.5) / (n + 0.5 * (kinds + 1))
-        state = np.empty_like(word)
-        state[1:] = word[:-1]
-        state[at[:-1]] = starts
-        fails = np.log10(prior / (state + prior)) + np.log10(base)
-        weight = np.where(pair > 0, np.log10((pair + prior * base) / (state + prior)), fails)
-        sums = [np.add.reduceat(x, at[:-1]) for x in (word > 0, np.log10(base), weight)]
+        (row,) = texts.to_pylist()
+        runs, begins, sizes = _runs(row)
+        _, places = np.unique(runs, return_inverse=True)
+        parts = counts.sort_by("slice")
+        totals = np.concatenate([_numbers(x.as_buffer(), k.as_py()) for x, k in zip(parts["totals"], parts["size"])])
+        seen = totals[places.reshape(runs.shape)]
+        base = np.log10((seen[0] + 0.5) / (n + 0.5 * (kinds + 1)))
+        weight = base
+        for shorter, longer in zip(seen, seen[1:]):
+            # The state is the run that ended one token earlier, or the start.
+            state = np.roll(shorter, 1)
+            state[begins] = starts
+            arc = np.log10((longer + prior * 10**weight) / (state + prior))
+            failure = np.log10(prior / (state + prior))
+            weight = np.where(longer > 0, arc, failure + weight)
         return pa.table(
             {
-                "doc_id": texts["doc_id"],
-                "training": texts["training"],
-                "n_tokens": pa.array(np.diff(at)),
-                "n_known": pa.array(sums[0].astype(np.int64)),
-                "train_tokens": pa.array(np.full(len(at) - 1, n)),
-                "base_score": pa.array(sums[1]),
-                "score": pa.array(sums[2]),
+                "doc_id": pa.array(row["doc_ids"], pa.int64()),
+                "training": pa.array(row["training"], pa.bool_()),
+                "n_tokens": pa.array(sizes),
+                "n_known": pa.array(np.add.reduceat((seen[0] > 0).astype(np.int64), begins)),
+                "train_tokens": pa.array(np.full(len(sizes), n)),
+                "base_score": pa.array(np.add.reduceat(base, begins)),
+                "score": pa.array(np.add.reduceat(weight, begins)),
             }
         )
 
     schema = "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    texts = blocks.select("block", "doc_id", "text", "training").groupBy("block")
-    return texts.cogroup(answers.select("block", "slice", "totals").groupBy("block")).applyInArrow(score, schema)
+    counts = answers.select("block", "slice", "size", "totals").groupBy("block")
+    return blocks.groupBy("block").cogroup(counts).applyInArrow(score, schema)
 
 
 def language_model_report(spark, data_dir: str) -> DataFrame:
