@@ -191,3 +191,21 @@ def test_quality_on_held_out_labels(spark):
 def test_quality_without_labels(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert {r.score for r in quality.scored(docs, quality.fit(docs, labels)).collect()} == {0.5}
+
+
+def test_quality_learns_from_whole_texts(spark, monkeypatch):
+    # Made-up labels: good and bad texts differ in their words; the longest have 100,000 bytes.
+    rows = [(i, ("fine words here " if i % 2 else "zq xv 7 kk ") * (10_000 if i < 4 else 20 + i), i % 2) for i in range(60)]
+    rows = [(i, text[:100_000], q) for i, text, q in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    seen = []
+    whole = quality.CompressionClassifier.__init__
+
+    def spy(self, dictionaries, sizes, labels, good_share):
+        seen.extend(sizes[:, 2].tolist())
+        whole(self, dictionaries, sizes, labels, good_share)
+
+    monkeypatch.setattr(quality.CompressionClassifier, "__init__", spy)
+    model = quality.fit(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert len(seen) == 30 and max(seen) == 100_000
+    assert all((score > 0.5) == (q == 1) for score, (_, _, q) in zip(model.scores([text for _, text, _ in rows]), rows))

@@ -14,14 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The classifier is fitted on at most this many labelled texts per class, the
 # first by a hash of their id; half build the dictionaries, half calibrate.
 SAMPLE_PER_CLASS = 2000
-# Bytes of one sampled text that are used, taken from evenly spread places.
-SAMPLE_BYTES = 32_000
 DICTIONARY_BYTES = 32_768
 PIECE_BYTES = 4000
 LEVEL = 3
@@ -30,56 +28,56 @@ LEVEL = 3
 THRESHOLD = 0.3
 
 
-def _pieces(text: str) -> list[bytes]:
-    """The text in pieces; of a long one, evenly spread pieces of ``SAMPLE_BYTES`` in total."""
-    data = text.encode()
-    pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
-    return pieces[:: -(-len(pieces) * PIECE_BYTES // SAMPLE_BYTES) or 1]
-
-
-def _dictionary(texts: list[str]) -> zstandard.ZstdCompressionDict:
+def _dictionary(texts: list[str]) -> bytes:
     """A dictionary of the texts' common strings, or the texts themselves if they are too few to train on."""
-    pieces = [piece for text in texts for piece in _pieces(text)]
+    whole = [text.encode() for text in texts]
+    pieces = [data[i : i + PIECE_BYTES] for data in whole for i in range(0, len(data), PIECE_BYTES)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces)
+        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:
         content = b"".join(pieces)[:DICTIONARY_BYTES] or b"\0" * 8
-        return zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT).as_bytes()
+
+
+def compressed_sizes(dictionaries: list[bytes], texts: list[str]) -> np.ndarray:
+    """For each text its size under each of two dictionaries, and without compression."""
+    with_good, with_bad = (
+        zstandard.ZstdCompressor(
+            level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False, write_dict_id=False
+        )
+        for d in dictionaries
+    )
+    rows = np.empty((len(texts), 3))
+    for i, text in enumerate(texts):
+        data = text.encode()
+        rows[i] = len(with_good.compress(data)), len(with_bad.compress(data)), len(data)
+    return rows
 
 
 class CompressionClassifier:
     """Scores texts from 0 (like the bad examples) to 1 (like the good ones)."""
 
-    def __init__(self, good: list[str], bad: list[str], good_share: float = 0.5):
-        """Fit on example texts of each class; ``good_share`` of all texts are expected to be good.
+    def __init__(self, dictionaries: list[bytes], sizes: np.ndarray, labels: np.ndarray, good_share: float = 0.5):
+        """Calibrate on the ``compressed_sizes`` of labelled texts; ``good_share`` of all texts are expected to be good.
 
-        Without examples of both classes every score is 0.5.
+        Without examples of both labels every score is 0.5.
         """
-        self.dictionaries = [_dictionary(texts[::2]).as_bytes() for texts in (good, bad)]
-        self.weights = None
-        labels = np.repeat([1.0, 0.0], [len(good[1::2]), len(bad[1::2])])
-        inputs = self._inputs([*good[1::2], *bad[1::2]])
-        self.weights = _logistic(inputs, labels, good_share) if 0 < labels.mean() < 1 else np.zeros(inputs.shape[1])
-
-    def _inputs(self, texts: list[str]) -> np.ndarray:
-        with_good, with_bad = (
-            zstandard.ZstdCompressor(
-                level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False, write_dict_id=False
-            )
-            for d in self.dictionaries
-        )
-        rows = np.empty((len(texts), 3))
-        for i, text in enumerate(texts):
-            data = text.encode()
-            rows[i] = len(with_good.compress(data)), len(with_bad.compress(data)), len(data)
-        good, bad, length = rows.T
+        self.dictionaries = dictionaries
+        both = len(set(labels.tolist())) == 2
+        inputs = self._inputs(sizes)
+        self.weights = _logistic(inputs, labels, good_share) if both else np.zeros(inputs.shape[1])
+
+    @staticmethod
+    def _inputs(sizes: np.ndarray) -> np.ndarray:
+        good, bad, length = sizes.T
         difference = (bad - good) / np.maximum(bad, good)
         values = [difference, (bad - good) / (length + 1), np.log((good + 8) / (length + 8)), np.log(length + 8) / 10]
         products = [x * y for i, x in enumerate(values) for y in values[i:]]
-        return np.column_stack([np.ones(len(texts)), *values, *products])
+        return np.column_stack([np.ones(len(sizes)), *values, *products])
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self._inputs(texts) @ self.weights, -30, 30)))
+        inputs = self._inputs(compressed_sizes(self.dictionaries, texts))
+        return 1 / (1 + np.exp(-np.clip(inputs @ self.weights, -30, 30)))
 
 
 def _logistic(inputs: np.ndarray, labels: np.ndarray, good_share: float) -> np.ndarray:
@@ -110,27 +108,33 @@ def _logistic(inputs: np.ndarray, labels: np.ndarray, good_share: float) -> np.n
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> CompressionClassifier:
     """A classifier from ``doc_id, text`` and ``doc_id, quality`` (1 good, 0 bad).
 
-    Brings at most ``per_class`` texts of each class to the driver, cut to
-    ``SAMPLE_BYTES``. Null texts and labels other than 0 and 1 are not used.
+    Uses the whole texts of at most ``per_class`` labelled documents of each
+    class. Half of them come to the driver for the dictionaries; the others are
+    compressed where they lie, and only their sizes come. Null texts and labels
+    other than 0 and 1 are not used.
     """
     order = F.xxhash64("doc_id")
-    labels = labels.select("doc_id", "quality")
+    labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
     good, bad = (labels.where(F.col("quality") == q).orderBy(order, "doc_id").limit(per_class) for q in (1, 0))
     chosen = good.unionByName(bad).dropDuplicates(["doc_id"])
+    turn = F.row_number().over(Window.partitionBy("quality").orderBy(order, "doc_id"))
+    known = docs.where("text IS NOT NULL").join(F.broadcast(chosen.withColumn("turn", turn % 2)), "doc_id")
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = known.where("turn = 1").select("doc_id", "quality", "text").collect()
+    rows.sort(key=lambda row: (row.doc_id, row.text))
+    dictionaries = [_dictionary([row.text for row in rows if row.quality == q]) for q in (1, 0)]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(_pieces(x)).decode(errors="ignore") for x in batch.column(2).to_pylist()]
-            columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "quality", "text"])
+            sizes = compressed_sizes(dictionaries, batch.column(1).to_pylist())
+            columns = [batch.column(0), *(pa.array(x) for x in sizes.T)]
+            yield pa.RecordBatch.from_arrays(columns, names=["quality", "good", "bad", "length"])
 
-    known = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-    known = known.select("doc_id", F.col("quality").cast("int"), "text")
-    rows = known.mapInArrow(examples, "doc_id long, quality int, text string").collect()
-    rows.sort(key=lambda row: (row.doc_id, row.text))
-    good, bad = ([row.text for row in rows if row.quality == q] for q in (1, 0))
+    schema = "quality int, good double, bad double, length double"
+    sizes = known.where("turn = 0").select("quality", "text").mapInArrow(measure, schema).collect()
+    sizes = np.array(sorted(map(tuple, sizes)), float).reshape(-1, 4)
     share = labels.where("quality IN (0, 1)").agg(F.avg("quality")).first()[0]
-    return CompressionClassifier(good, bad, 0.5 if share is None else share)
+    return CompressionClassifier(dictionaries, sizes[:, 1:], sizes[:, 0], 0.5 if share is None else share)
 
 
 def scored(docs: DataFrame, model: CompressionClassifier, text: str = "text", score: str = "score") -> DataFrame:
