@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ PRIOR = 20.0
 # Keys whose counts are added up in one task, at most and before repeated ones are merged.
 SLICE_KEYS = 1 << 22
 
+# Longer runs keep so many bits of their hash beyond those that number all of them:
+# one in a million is taken for another. Words keep all 64.
+SPARE_BITS = 20
+
 # What stands for the end of each text among the words, and for what lies before its start.
 END, START = np.uint64(1), np.uint64(2)
 
@@ -53,22 +58,23 @@ def training(doc_id: str = "doc_id") -> Column:
 
 
 def _small(numbers: np.ndarray) -> bytes:
-    """Whole numbers from 0 in as few bytes each as the greatest needs."""
-    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
+    """Whole numbers from 0, compressed, in as few bytes each as the greatest needs."""
+    return zstandard.compress(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), 1)
 
 
 def _numbers(data: bytes, count: int) -> np.ndarray:
     """What ``_small`` made of ``count`` numbers."""
+    data = zstandard.decompress(data)
     return np.frombuffer(data, f"u{len(data) // count}").astype(np.int64)
 
 
 def _packed(keys: np.ndarray) -> bytes:
-    """Sorted keys as their differences, all first bytes first, so that the common zeros compress."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys as their differences, compressed, all first bytes first, so that the common zeros lie together."""
+    return zstandard.compress(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T)
+    steps = np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T)
     return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
@@ -99,11 +105,11 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "training").mapInArrow(run, BLOCKS)
 
 
-def _runs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(row: dict, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's keys for the runs of 1 to ``ORDER`` words that end at each token, one row per length.
 
     Also where each text begins among the tokens, and their sizes. Keys of words
-    are even, those of longer runs odd.
+    are even, those of longer runs odd and of the given number of ``bits``.
     """
     sizes = np.asarray(row["sizes"])
     begins = np.cumsum(sizes) - sizes
@@ -116,11 +122,11 @@ def _runs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         before[begins] = START
         keys[k] = mix(keys[k - 1] * np.uint64(0x9E3779B97F4A7C15) + before)
     keys[0] &= ~np.uint64(1)
-    keys[1:] |= np.uint64(1)
+    keys[1:] = keys[1:] >> np.uint64(64 - bits) << np.uint64(64 - bits) | np.uint64(1)
     return keys, begins, sizes
 
 
-def _asked(blocks: DataFrame, slices: int) -> DataFrame:
+def _asked(blocks: DataFrame, slices: int, bits: int) -> DataFrame:
     """Per block and slice of the keys: the block's keys with their counts in its training texts.
 
     A key's slice is its place in the range of all keys.
@@ -128,7 +134,7 @@ def _asked(blocks: DataFrame, slices: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            runs, _, sizes = _runs(row)
+            runs, _, sizes = _runs(row, bits)
             keys, places = np.unique(runs, return_inverse=True)
             learned = np.tile(np.repeat(np.array(row["training"], bool), sizes), ORDER)
             counts = np.bincount(places.ravel()[learned], minlength=len(keys))
@@ -150,9 +156,9 @@ def _answered(asked: DataFrame) -> DataFrame:
     """Per block and slice the total counts of the keys asked for, in their order, and sums over the slice."""
 
     def total(table: pa.Table) -> pa.Table:
-        keys = [_unpacked(x.as_buffer()) for x in table["keys"]]
+        keys = [_unpacked(x.as_py()) for x in table["keys"]]
         sizes = [len(k) for k in keys]
-        counts = np.concatenate([_numbers(x.as_buffer(), n) for x, n in zip(table["counts"], sizes)])
+        counts = np.concatenate([_numbers(x.as_py(), n) for x, n in zip(table["counts"], sizes)])
         known, places = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(places, counts, len(known)).astype(np.int64)
         words = totals[known & np.uint64(1) == 0]
@@ -186,18 +192,19 @@ def scored(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     """
     blocks = saved(_blocks(docs.withColumn("training", F.coalesce("training", F.lit(False)))), "blocks")
     size = blocks.agg(F.sum("tokens").alias("tokens"), F.sum("starts").alias("starts")).first()
-    slices = math.ceil(ORDER * (size.tokens or 1) / SLICE_KEYS)
+    most = ORDER * (size.tokens or 1)
+    slices, bits = math.ceil(most / SLICE_KEYS), min(SPARE_BITS + most.bit_length(), 63)
     starts = size.starts or 0
-    answers = saved(_answered(_asked(blocks, slices)), "counts")
+    answers = saved(_answered(_asked(blocks, slices, bits)), "counts")
     sums = answers.agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
     n, kinds = sums.tokens or 0, sums.words or 0
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         (row,) = texts.to_pylist()
-        runs, begins, sizes = _runs(row)
+        runs, begins, sizes = _runs(row, bits)
         _, places = np.unique(runs, return_inverse=True)
         parts = counts.sort_by("slice")
-        totals = np.concatenate([_numbers(x.as_buffer(), k.as_py()) for x, k in zip(parts["totals"], parts["size"])])
+        totals = np.concatenate([_numbers(x.as_py(), k.as_py()) for x, k in zip(parts["totals"], parts["size"])])
         seen = totals[places.reshape(runs.shape)]
         base = np.log10((seen[0] + 0.5) / (n + 0.5 * (kinds + 1)))
         weight = base
