@@ -3,7 +3,7 @@ import tempfile
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of_spark
-from tests.stream_staging import stage
+from tests.stream_staging import deliver, stage
 from tillroll.operators import orders
 from tillroll.plans import landing as landing_jobs
 from tillroll.sources.tables import Shop
@@ -57,14 +57,13 @@ def _run(queries):
         q.awaitTermination()
 
 
-def _two_phase(spark, table_df, order_col, start_fn):
-    """Stage the first half of the chunks, run, stage the rest, run again from the checkpoint."""
+def _replayed(spark, table_df, order_col, start_fn):
+    """Deliver the table in chunks by time and start the job again after each."""
     work = tempfile.mkdtemp(prefix="stream-")
     src, out, ckpt = f"{work}/src", f"{work}/out", f"{work}/ckpt"
-    total = stage(table_df, order_col, src, start=0, stop=4)
-    _run(start_fn(src, out, ckpt))
-    stage(table_df, order_col, src, start=4, stop=total)
-    _run(start_fn(src, out, ckpt))
+    for chunk in stage(table_df, order_col, f"{work}/staged", chunks=4):
+        deliver(spark, chunk, src)
+        _run(start_fn(src, out, ckpt))
     return out
 
 
@@ -84,45 +83,45 @@ def small_duck(small_dir):
 
 def test_stream_revenue_by_status(spark, small_dir, small_duck):
     shop = Shop(spark, small_dir)
-    out = _two_phase(
+    out = _replayed(
         spark, shop.items, "ingested_at",
-        lambda src, o, c: jobs.start_revenue_by_status(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_items"), shop.headers, o, c),
+        lambda src, o, c: jobs.start_revenue_by_status(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_items", 1000), shop.headers, o, c),
     )
     assert_matches_sql(jobs.read_revenue_by_status(spark, out), small_duck, orders.REVENUE_BY_STATUS_SQL)
 
 
 def test_stream_customer_spend(spark, small_dir, small_duck):
     shop = Shop(spark, small_dir)
-    out = _two_phase(
+    out = _replayed(
         spark, shop.items, "ingested_at",
-        lambda src, o, c: jobs.start_customer_spend(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_items"), shop.headers, o, c),
+        lambda src, o, c: jobs.start_customer_spend(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_items", 1000), shop.headers, o, c),
     )
     assert_matches_sql(jobs.read_customer_spend(spark, out), small_duck, CUSTOMER_SPEND_SQL)
 
 
 def test_stream_dedup_order_items(spark, small_dir, small_duck):
     shop = Shop(spark, small_dir)
-    out = _two_phase(
+    out = _replayed(
         spark, shop.items, "ingested_at",
-        lambda src, o, c: jobs.start_dedup_order_items(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_items"), o, c),
+        lambda src, o, c: jobs.start_dedup_order_items(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_items", 1000), o, c),
     )
     assert_matches_sql(jobs.read_dedup_order_items(spark, out), small_duck, DEDUP_SQL)
 
 
 def test_stream_order_status_state(spark, small_dir, small_duck):
     shop = Shop(spark, small_dir)
-    out = _two_phase(
+    out = _replayed(
         spark, shop.updates, "received_at",
-        lambda src, o, c: jobs.start_order_status_state(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_updates"), o, c),
+        lambda src, o, c: jobs.start_order_status_state(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_updates", 1000), o, c),
     )
     assert_matches_sql(jobs.read_order_status_state(spark, out), small_duck, STATUS_STATE_SQL)
 
 
 def test_stream_hourly_status_changes(spark, small_dir, small_duck):
     shop = Shop(spark, small_dir)
-    out = _two_phase(
+    out = _replayed(
         spark, shop.updates, "received_at",
-        lambda src, o, c: jobs.start_hourly_status_changes(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_updates"), o, c),
+        lambda src, o, c: jobs.start_hourly_status_changes(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_updates", 1000), o, c),
     )
     assert_matches_sql(jobs.read_hourly_status_changes(spark, out), small_duck, HOURLY_SQL)
     # Windows emitted as final carry their final counts, each exactly once.
@@ -134,10 +133,10 @@ def test_stream_hourly_status_changes(spark, small_dir, small_duck):
 
 def test_stream_daily_revenue_late_cutoff(spark, small_dir, small_duck):
     shop = Shop(spark, small_dir)
-    out = _two_phase(
+    out = _replayed(
         spark, shop.items, "ingested_at",
         lambda src, o, c: jobs.start_daily_revenue_late_cutoff(
-            jobs.read_stream(spark, f"{src}/*/*.parquet", "order_items"), shop.headers, o, c
+            jobs.read_stream(spark, f"{src}/*/*.parquet", "order_items", 1000), shop.headers, o, c
         ),
     )
     assert_matches_sql(jobs.read_daily_revenue_late_cutoff(spark, out), small_duck, LATE_CUTOFF_SQL)
@@ -151,9 +150,9 @@ def test_stream_daily_revenue_late_cutoff(spark, small_dir, small_duck):
 
 def test_stream_landing_ingest(spark, small_dir):
     shop = Shop(spark, small_dir)
-    out = _two_phase(
+    out = _replayed(
         spark, shop.landing, "received_at",
-        lambda src, o, c: jobs.start_landing_ingest(jobs.read_stream(spark, f"{src}/*/*.parquet", "landing_csv"), o, c),
+        lambda src, o, c: jobs.start_landing_ingest(jobs.read_stream(spark, f"{src}/*/*.parquet", "landing_csv", 1000), o, c),
     )
     batch = landing_jobs.parse_landing_order_items(spark, small_dir, tempfile.mkdtemp(prefix="batch-"))
     assert_same_rows(rows_of_spark(jobs.read_landing_ingest(spark, out)), rows_of_spark(batch))
