@@ -1,15 +1,17 @@
-"""Jobs that write their results: the phase reports and the order-line export."""
+"""Jobs that write their results: the phase reports, the order-line export and the sales table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.cleaning import clean_shop
 from tillroll.operators.lines import order_lines
 from tillroll.operators.products import product_insights_sections
+from tillroll.operators.sales import sales_table
 from tillroll.operators.windows import customer_window_report as window_report
 from tillroll.session import output_dir
-from tillroll.sources.files import read_csv, storage_footprint, write_csv, write_parquet, write_partitioned
-from tillroll.sources.tables import Shop
+from tillroll.sources.files import read_csv, read_partitioned, storage_footprint, write_csv, write_parquet, write_partitioned
+from tillroll.sources.tables import SCHEMAS, Shop
 
 EXPORT_COLUMNS = [
     "order_id",
@@ -55,11 +57,11 @@ def export_order_lines(spark: SparkSession, data_dir: str, out: str | None = Non
 def read_export(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The three copies of an export, read back in the export's column order."""
     paths = export_paths(out)
-    by_status = read_csv(spark, paths["csv_by_status"], EXPORT_SCHEMA_BY_STATUS).select(*EXPORT_COLUMNS)
+    by_status = read_partitioned(spark, paths["csv_by_status"], EXPORT_SCHEMA_BY_STATUS, "status")
     return {
         "csv": read_csv(spark, paths["csv"], EXPORT_SCHEMA),
         "parquet": spark.read.parquet(paths["parquet"]),
-        "csv_by_status": by_status,
+        "csv_by_status": by_status.select(*EXPORT_COLUMNS),
     }
 
 
@@ -80,3 +82,16 @@ def product_insights_report(spark: SparkSession, data_dir: str, out: str | None
         write_parquet(df, f"{out}/{name}")
     back = [spark.read.parquet(f"{out}/{name}") for name in sections]
     return back[0].unionByName(back[1]).unionByName(back[2])
+
+
+def sales_table_from_csv(spark: SparkSession, csv_dir: str, out: str | None = None) -> DataFrame:
+    """Load the shop tables from the CSV folders ``<csv_dir>/<table>.csv``, clean and join them, and write one table.
+
+    Replaces an earlier sales table under ``out``.
+    """
+    out = out or output_dir(spark, "sales_table_from_csv", csv_dir)
+    names = ("shoppers", "products", "order_headers", "order_items")
+    shoppers, products, headers, items = (read_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]) for name in names)
+    shoppers, headers, items = clean_shop(shoppers, headers, items)
+    write_parquet(sales_table(shoppers, products, headers, items), out)
+    return spark.read.parquet(out)

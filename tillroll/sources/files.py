@@ -1,9 +1,11 @@
 """File sources and sinks: CSV and Parquet, plain or partitioned, and their footprint.
 
 All writes go through Spark's writers, so every executor writes its own part
-files and nothing passes through the driver. CSV options are set for exact
-round trips: quotes are escaped by doubling them, and leading or trailing
-spaces are kept (Spark's CSV writer trims them by default).
+files and nothing passes through the driver. CSV copies are ordinary CSV and read back
+exactly as written: a null is an empty field and an empty text a pair of quotes,
+quotes inside texts are doubled, line breaks and edge spaces are kept, and
+timestamps have microseconds and an offset. Only a table of a single column
+can't keep its nulls, as they would be blank lines.
 """
 
 from __future__ import annotations
@@ -12,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Options that make a CSV copy read back exactly as written.
-CSV_WRITE_OPTIONS = {
+_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
@@ -21,22 +22,22 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 CSV_READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "quote": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
+    **_CSV_OPTIONS,
     "mode": "FAILFAST",
+    # The reader takes an empty field for this text, and the text for null. By default it takes
+    # quoted empty fields for null, too; Unicode reserves U+FFFF, so no text should hold it.
+    "nullValue": "\uffff",
+    "emptyValue": "",
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header. With no ``schema`` the types are inferred (an extra pass).
 
-    ``multi_line`` is needed only when quoted values hold line breaks; it stops
-    Spark from splitting a file between tasks.
+    Values may hold line breaks, so each file is read by one task. Where none
+    does, ``multi_line=False`` lets Spark split large files.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is None:
@@ -62,15 +63,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: str | list[str], fmt: str = "csv", mode: str = "overwrite") -> None:
-    """One folder per distinct value of ``by``; a null value gets Spark's default-partition folder.
+# Stands for an empty text in a folder's name, where Spark would write null. Texts
+# that begin with it get another one in front.
+EMPTY = "~"
+
+
+def write_partitioned(df: DataFrame, path: str, by: str, fmt: str = "csv", mode: str = "overwrite") -> None:
+    """One folder per distinct value of the text column ``by``; nulls get Spark's default-partition folder.
 
     The overwrite is static, so it replaces the whole target and stale
-    partitions disappear. A rebalance on the partition columns lets adaptive
+    partitions disappear. A rebalance on the partition column lets adaptive
     execution write each partition from few tasks, splitting large ones.
     """
-    cols = [by] if isinstance(by, str) else list(by)
-    writer = df.hint("rebalance", *cols).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*cols)
+    named = F.col(by).startswith(EMPTY) | (F.col(by) == "")
+    df = df.withColumn(by, F.when(named, F.concat(F.lit(EMPTY), F.col(by))).otherwise(F.col(by)))
+    writer = df.hint("rebalance", by).write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(by)
     if fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
     elif fmt == "parquet":
@@ -79,6 +86,12 @@ def write_partitioned(df: DataFrame, path: str, by: str | list[str], fmt: str =
         raise ValueError(f"unsupported format {fmt}")
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: str, by: str) -> DataFrame:
+    """A CSV copy of ``write_partitioned``. Filters on ``by`` choose the folders to read."""
+    stored = F.when(F.col(by).startswith(EMPTY), F.substring(by, 2, 2**31 - 1)).otherwise(F.col(by))
+    return read_csv(spark, path, schema).withColumn(by, stored)
+
+
 def storage_footprint(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Per dataset: number of data files, their total bytes and size in KiB (two decimals).
 
