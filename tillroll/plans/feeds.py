@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import history
 from tillroll.operators import updates as u
 from tillroll.plans.publish import merge_into
 from tillroll.session import output_dir
+from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import Shop
 
 
@@ -35,3 +37,10 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return u.shipping_lead_time(shop.headers, shop.updates)
+
+
+def order_status_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write each order's statuses as periods and return them; the status at a past moment is one range filter away."""
+    out = out or output_dir(spark, "order_status_history", data_dir)
+    write_parquet(history.order_status_history(Shop(spark, data_dir).updates), out)
+    return spark.read.parquet(out)

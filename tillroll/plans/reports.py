@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import assortment
 from tillroll.operators import customers as c
+from tillroll.operators import history
 from tillroll.operators import orders as o
 from tillroll.operators import products as p
 from tillroll.operators import profiling
@@ -217,3 +219,19 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return profiling.summary_stats({n: shop.table(n) for n in profiling.PROFILED_TABLES})
+
+
+def line_status_at_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its order's status when the line was loaded."""
+    shop = Shop(spark, data_dir)
+    return history.line_status_at_load(shop.items, shop.updates)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return assortment.product_abc_classes(shop.products, shop.items)
+
+
+def repeat_order_intervals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return assortment.repeat_order_intervals(shop.products, shop.headers, shop.items)
