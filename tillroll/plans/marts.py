@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import any_null
 from tillroll.operators.cleaning import CLEAN_KEYS, clean, clean_shop
 from tillroll.operators.marts import customer_mart, order_mart, top_customers
+from tillroll.operators.outlook import customer_lifetime_value as lifetime_value
 from tillroll.plans import publish
 from tillroll.session import output_dir
 from tillroll.sources.files import write_parquet
@@ -87,3 +88,8 @@ def build_marts_published(spark: SparkSession, data_dir: str, base: str | None =
 def top_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest spend in the customer mart."""
     return top_customers(customer_mart(_order_mart(spark, data_dir)))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend to date and expected spend of every customer in the order mart."""
+    return lifetime_value(_order_mart(spark, data_dir))

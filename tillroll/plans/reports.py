@@ -9,6 +9,7 @@ from tillroll.operators import assortment
 from tillroll.operators import customers as c
 from tillroll.operators import history
 from tillroll.operators import orders as o
+from tillroll.operators import outlook
 from tillroll.operators import products as p
 from tillroll.operators import profiling
 from tillroll.operators import quality as q
@@ -235,3 +236,8 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_order_intervals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return assortment.repeat_order_intervals(shop.products, shop.headers, shop.items)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return outlook.product_demand_forecast(shop.products, shop.headers, shop.items)
