@@ -41,9 +41,12 @@ PRIOR = 20.0
 # Keys whose counts are added up in one task, at most and before repeated ones are merged.
 SLICE_KEYS = 1 << 22
 
+# Keys below this are words, with 60 bits of their hash. Apart from each other both kinds compress better.
+RUNS = np.uint64(1 << 60)
+
 # Longer runs keep so many bits of their hash beyond those that number all of them:
-# one in a million is taken for another. Words keep all 64.
-SPARE_BITS = 20
+# one in 65,000 is taken for another.
+SPARE_BITS = 16
 
 # What stands for the end of each text among the words, and for what lies before its start.
 END, START = np.uint64(1), np.uint64(2)
@@ -94,7 +97,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                     "doc_ids": [rows.column("doc_id").to_pylist()],
                     "training": [learned.to_pylist()],
                     "sizes": [np.diff(at) + 1],
-                    "words": [words.tobytes()],
+                    "words": [_packed(words)],
                     "places": [_small(places)],
                     "tokens": [len(tokens)],
                     "starts": [learned.true_count],
@@ -108,12 +111,12 @@ def _blocks(docs: DataFrame) -> DataFrame:
 def _runs(row: dict, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's keys for the runs of 1 to ``ORDER`` words that end at each token, one row per length.
 
-    Also where each text begins among the tokens, and their sizes. Keys of words
-    are even, those of longer runs odd and of the given number of ``bits``.
+    Also where each text begins among the tokens, and their sizes. Keys of runs of
+    several words have the given number of ``bits``.
     """
     sizes = np.asarray(row["sizes"])
     begins = np.cumsum(sizes) - sizes
-    tokens = np.frombuffer(row["words"], np.uint64)[_numbers(row["places"], row["tokens"])]
+    tokens = _unpacked(row["words"])[_numbers(row["places"], row["tokens"])]
     keys = np.empty((ORDER, len(tokens)), np.uint64)
     keys[0] = tokens
     before = tokens
@@ -121,8 +124,8 @@ def _runs(row: dict, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         before = np.roll(before, 1)
         before[begins] = START
         keys[k] = mix(keys[k - 1] * np.uint64(0x9E3779B97F4A7C15) + before)
-    keys[0] &= ~np.uint64(1)
-    keys[1:] = keys[1:] >> np.uint64(64 - bits) << np.uint64(64 - bits) | np.uint64(1)
+    keys[0] >>= np.uint64(4)
+    keys[1:] = RUNS + (keys[1:] - (keys[1:] >> np.uint64(4)) >> np.uint64(64 - bits) << np.uint64(64 - bits))
     return keys, begins, sizes
 
 
@@ -161,7 +164,7 @@ def _answered(asked: DataFrame) -> DataFrame:
         counts = np.concatenate([_numbers(x.as_py(), n) for x, n in zip(table["counts"], sizes)])
         known, places = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(places, counts, len(known)).astype(np.int64)
-        words = totals[known & np.uint64(1) == 0]
+        words = totals[known < RUNS]
         first = np.arange(len(keys)) == 0
         return pa.table(
             {
@@ -193,7 +196,7 @@ def scored(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     blocks = saved(_blocks(docs.withColumn("training", F.coalesce("training", F.lit(False)))), "blocks")
     size = blocks.agg(F.sum("tokens").alias("tokens"), F.sum("starts").alias("starts")).first()
     most = ORDER * (size.tokens or 1)
-    slices, bits = math.ceil(most / SLICE_KEYS), min(SPARE_BITS + most.bit_length(), 63)
+    slices, bits = math.ceil(most / SLICE_KEYS), min(SPARE_BITS + most.bit_length(), 60)
     starts = size.starts or 0
     answers = saved(_answered(_asked(blocks, slices, bits)), "counts")
     sums = answers.agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
