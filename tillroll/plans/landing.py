@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.reconciliation import differences
 from tillroll.operators.upserts import latest_order_versions
 from tillroll.plans.publish import merge_into
 from tillroll.session import output_dir, shared_dir
@@ -79,3 +80,17 @@ def upsert_landing_orders(spark: SparkSession, data_dir: str, base: str | None =
     write_parquet(quarantine, f"{base}/quarantine")
     current = latest_order_versions(shop.headers, parsed.where(F.col("reason").isNull()))
     return merge_into(spark, base, "orders", current, ["order_id"], ["loaded_at"])
+
+
+def reconcile_landing_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write, and return, every difference between the landed records and the shop's tables."""
+    out = out or output_dir(spark, "reconcile_landing_records", data_dir)
+    shared_dir(spark)
+    shop = Shop(spark, data_dir)
+    tables = {"customers": shop.shoppers, "orders": shop.headers, "order_items": shop.items}
+    found = [
+        differences(ld.loaded_deliveries(shop.landing, feed).where("reason IS NULL"), tables[feed], feed)
+        for feed in ld.FEEDS
+    ]
+    write_parquet(reduce(DataFrame.unionByName, found), out)
+    return spark.read.parquet(out)

@@ -13,6 +13,7 @@ from tillroll.operators import outlook
 from tillroll.operators import products as p
 from tillroll.operators import profiling
 from tillroll.operators import quality as q
+from tillroll.operators import restatements
 from tillroll.operators import windows as w
 from tillroll.operators.cleaning import clean_shop
 from tillroll.operators.lines import customer_lines, order_lines, product_sales
@@ -241,3 +242,12 @@ def repeat_order_intervals_by_category(spark: SparkSession, data_dir: str) -> Da
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     return outlook.product_demand_forecast(shop.products, shop.headers, shop.items)
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.revenue_change_drivers(_lines(spark, data_dir))
+
+
+def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return restatements.monthly_revenue_restatements(shop.headers, shop.items)
