@@ -1,4 +1,5 @@
 import math
+import tempfile
 from collections import Counter
 from itertools import combinations
 
@@ -75,8 +76,11 @@ def test_sample_is_stratified_repeatable_and_a_submultiset(spark, data_dir, duck
 
 
 def test_copies_of_a_line_are_drawn_one_by_one(spark):
-    copies = spark.range(2000).selectExpr(*(f"'x' AS {c}" for c in approx.SAMPLE_COLUMNS))
-    assert 0.4 * 2000 < approx.sample_lines_by_status(copies, 0.5).count() < 0.6 * 2000
+    folder = tempfile.mkdtemp(prefix="copies-")
+    spark.range(2000).selectExpr(*(f"'x' AS {c}" for c in approx.SAMPLE_COLUMNS)).write.parquet(f"{folder}/items")
+    spark.range(1).selectExpr(*(f"'x' AS {c}" for c in approx.SAMPLE_COLUMNS)).write.csv(f"{folder}/headers", header=True)
+    tables = spark.read.csv(f"{folder}/headers", header=True), spark.read.parquet(f"{folder}/items")
+    assert 0.4 * 2000 < approx.sample_lines_by_status(*tables, 0.5).count() < 0.6 * 2000
 
 
 def test_pair_counts_match_sql(spark, data_dir, duck):

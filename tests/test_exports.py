@@ -65,8 +65,10 @@ def test_partition_pruning_on_status(spark, sf001):
     out = tempfile.mkdtemp(prefix="export-")
     exports.export_order_lines(spark, sf001, out)
     by_status = exports.read_export(spark, out)["csv_by_status"].where(F.col("status") == "SHIPPED")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     plan = by_status._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "SHIPPED" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "SHIPPED" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
 
 
 def test_customer_window_report_splits_one_customer_over_partitions(spark):

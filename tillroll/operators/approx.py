@@ -73,15 +73,23 @@ SAMPLE_COLUMNS = ["order_id", "customer_id", "order_date", "status", "order_item
 _HASH_RANGE = 1 << 53
 
 
-def sample_lines_by_status(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each line with probability ``fraction``, whatever its status.
+def _with_row_hash(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: a number that tells each stored row from all others, equal ones too."""
+    known = rows.select("_metadata").schema["_metadata"].dataType.names
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    # Only Parquet files number their rows; from others each row is numbered as it is read.
+    return rows.withColumn(name, place if "row_index" in known else F.monotonically_increasing_id())
 
-    A line's draw is a 64-bit hash of the seed, its values and its number among
-    equal lines, scaled to [0, 1). Every line, redelivered copies too, is drawn
-    for itself, and the sample is the same on every run and for any partitioning.
+
+def sample_lines_by_status(headers: DataFrame, items: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Keep each pair of a line and its header with probability ``fraction``, whatever its status.
+
+    The draw is a 64-bit hash of the seed and of where both rows are stored,
+    scaled to [0, 1). So every line, redelivered copies too, is drawn for itself
+    as the join delivers it, and the same files give the same sample. Both tables
+    must be read from files.
     """
-    equal = lines.groupBy(*SAMPLE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    lines = equal.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    line_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in SAMPLE_COLUMNS], F.col("copy"))
-    draw = F.pmod(line_hash, F.lit(_HASH_RANGE))
-    return lines.where(draw < F.lit(int(fraction * _HASH_RANGE))).select(*SAMPLE_COLUMNS)
+    lines = _with_row_hash(items, "item_row").select("item_row", "order_id", "order_item_id", "product_id", "quantity", "price")
+    orders = _with_row_hash(headers, "header_row").select("header_row", "order_id", "customer_id", "order_date", "status")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "item_row", "header_row"), F.lit(_HASH_RANGE))
+    return lines.join(orders, "order_id").where(draw < F.lit(int(fraction * _HASH_RANGE))).select(*SAMPLE_COLUMNS)

@@ -24,7 +24,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_lines_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
-    return approx.sample_lines_by_status(order_lines(shop.headers, shop.items))
+    return approx.sample_lines_by_status(shop.headers, shop.items)
 
 
 def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import history
 from tillroll.operators import updates as u
-from tillroll.plans.publish import merge_into
+from tillroll.plans.keyed import merge_newest
 from tillroll.session import output_dir
 from tillroll.sources.files import write_parquet
 from tillroll.sources.tables import Shop
@@ -20,14 +20,14 @@ def apply_order_updates(spark: SparkSession, data_dir: str, base: str | None = N
     base = base or output_dir(spark, "apply_order_updates", data_dir)
     shop = Shop(spark, data_dir)
     state = u.current_order_status(shop.headers, shop.updates)
-    return merge_into(spark, base, "order_state", state, ["order_id"], ["source", "status_at"])
+    return merge_newest(spark, f"{base}/order_state", state, ["order_id"], ["source", "status_at"])
 
 
 def latest_item_versions(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Upsert the newest version of each line into the stored line table and return it."""
     base = base or output_dir(spark, "latest_item_versions", data_dir)
     newest = u.latest_item_versions(Shop(spark, data_dir).items)
-    return merge_into(spark, base, "order_lines", newest, ["order_item_id"], ["ingested_at"])
+    return merge_newest(spark, f"{base}/order_lines", newest, ["order_item_id"], ["ingested_at"])
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

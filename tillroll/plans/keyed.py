@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.dims import join_null_safe
+from tillroll.session import shared_dir
 from tillroll.sources.files import read_written
 
 LOG_SCHEMA = "number bigint, folder string, complete boolean"
@@ -69,6 +70,28 @@ def write_changes(
         write_all(spark, path, read_current(spark, path, keys))
 
 
+def merge_newest(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], newest_by: list[str]) -> DataFrame:
+    """Store the ``incoming`` rows that are new or replace an older one, and return the current rows.
+
+    Both sides hold one row per key. The row with the greater ``newest_by``
+    columns stays, so an older delivery merged late never replaces a newer row; on
+    equal ones the incoming row does. Only rows that change are written, so
+    merging the same rows again writes nothing.
+    """
+    if not current_parts(spark, path):
+        write_all(spark, path, incoming)
+        return read_current(spark, path, keys)
+    shared_dir(spark)
+    columns = incoming.columns
+    stored = read_current(spark, path, keys).select(*keys, F.struct(*columns).alias("_stored"))
+    newer = F.struct(*newest_by) >= F.struct(*(F.col(f"_stored.{c}") for c in newest_by))
+    changed = F.col("_stored").isNull() | (newer & ~F.struct(*columns).eqNullSafe(F.col("_stored")))
+    fresh = join_null_safe(incoming, stored, keys, "left").where(changed).select(*columns).checkpoint()
+    if not fresh.isEmpty():
+        write_changes(spark, path, fresh, keys)
+    return read_current(spark, path, keys)
+
+
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The current rows of every key.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.reconciliation import differences
 from tillroll.operators.upserts import latest_order_versions
-from tillroll.plans.publish import merge_into
+from tillroll.plans.keyed import merge_newest
 from tillroll.session import output_dir, shared_dir
 from tillroll.sources import landing as ld
 from tillroll.sources.files import write_parquet
@@ -79,7 +79,7 @@ def upsert_landing_orders(spark: SparkSession, data_dir: str, base: str | None =
     )
     write_parquet(quarantine, f"{base}/quarantine")
     current = latest_order_versions(shop.headers, parsed.where(F.col("reason").isNull()))
-    return merge_into(spark, base, "orders", current, ["order_id"], ["loaded_at"])
+    return merge_newest(spark, f"{base}/orders", current, ["order_id"], ["loaded_at"])
 
 
 def reconcile_landing_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -60,28 +60,3 @@ def read_published(spark: SparkSession, base: str, table: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"nothing published under {base}")
     return spark.read.parquet(version_path(base, table, version))
-
-
-def merge_into(
-    spark: SparkSession, base: str, table: str, incoming: DataFrame, keys: list[str], newest_by: list[str]
-) -> DataFrame:
-    """Upsert ``incoming`` into the published ``table`` by ``keys`` and publish the result.
-
-    Both hold one row per key. The row with the greater ``newest_by`` columns
-    stays, so an older delivery merged late never replaces a newer row; on equal
-    ones the incoming row does. A null key is a key value of its own. The merged
-    table is written as a new version and published atomically, so running the
-    same merge twice leaves the same rows.
-    """
-    version = new_version()
-    stored_version = current_version(spark, base)
-    merged = incoming
-    if stored_version is not None:
-        stored = spark.read.parquet(version_path(base, table, stored_version))
-        both = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
-        others = [c for c in incoming.columns if c not in keys and c not in newest_by]
-        newest = F.max(F.struct(*newest_by, "_incoming", *others)).alias("_row")
-        merged = both.groupBy(*keys).agg(newest).select(*keys, "_row.*").select(*incoming.columns)
-    write_version(merged, base, table, version)
-    mark_published(spark, base, version, [table])
-    return read_published(spark, base, table)
