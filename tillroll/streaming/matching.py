@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.session import RECOMMENDED_CONF
 from tillroll.sources.tables import ITEM_COLUMNS, SCHEMAS
 from tillroll.streaming.sinks import read_batches, write_batch
 
@@ -27,6 +28,13 @@ WAIT_DAYS = 30
 # How far behind the newest row of its stream a row may arrive and still be taken.
 DISORDER = dt.timedelta(hours=1)
 
+# One RocksDB store per task holds both sides of the join, which takes a fraction of the
+# time of Spark's default of four stores. A query keeps the settings it is started with.
+STATE_CONF = {
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.stateStore.providerClass": RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"],
+}
+
 MATCHED_SCHEMA = f"{SCHEMAS['order_items']}, customer_id string, order_date date, status string, matched boolean"
 
 
@@ -86,7 +94,15 @@ def start_match_order_lines(
         write_batch(lines, f"{out}/lines", batch_id)
 
     stream = _matched(items, headers, wait_days).writeStream.outputMode("append").foreachBatch(sink)
-    return stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    conf = items.sparkSession.conf
+    earlier = {key: conf.get(key) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        conf.set(key, value)
+    try:
+        return stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for key, value in earlier.items():
+            conf.set(key, value)
 
 
 def read_matched_lines(spark: SparkSession, out: str) -> DataFrame:
