@@ -17,7 +17,7 @@ from tillroll.operators.cleaning import CLEAN_KEYS
 from tillroll.operators.marts import customer_mart, order_mart
 from tillroll.plans import publish
 from tillroll.session import output_dir, shared_dir
-from tillroll.sources.landing import FEEDS, loaded_deliveries
+from tillroll.sources.landing import loaded_deliveries
 from tillroll.sources.tables import ITEM_COLUMNS, Shop
 
 # Per stored table its key, and the columns whose greatest values in this order mark the
