@@ -137,6 +137,30 @@ def test_mixture_meets_targets(docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_targets_follow_weights_up_to_the_limit(spark):
+    # The small sources stop at three times their size, and the others share what is left.
+    sizes = {None: 900, "a": 10, "b": 2_000, "c": 30, "d": 5_000}
+    weights = dict(zip(["a", "b", "c", "d", None], (1, 2, 3, 1, 2)))
+    wanted, left = {}, sum(sizes.values())
+    while len(wanted) < len(sizes):
+        still = {s: left * w / sum(w for s, w in weights.items() if s not in wanted) for s, w in weights.items() if s not in wanted}
+        full = {s: 3 * sizes[s] for s, share in still.items() if share > 3 * sizes[s]}
+        wanted.update(full or still)
+        left -= sum(full.values())
+    rows = [(s, n // 10) for s, n in sizes.items() for _ in range(10)]
+    got = mixing.targets(spark.createDataFrame(rows, "source string, size long")).collect()
+    assert {r.source: r.source_size for r in got} == sizes
+    assert {r.source: r.target for r in got} == pytest.approx(wanted)
+
+
+def test_every_row_is_taken_as_often_as_its_share_says(spark):
+    # Each source is a draw of its own over rows of the same twelve sizes.
+    rows = [(f"{s}-{i}", f"s{s}", 10 * (i + 1), 0.3) for s in range(800) for i in range(12)]
+    shares = spark.createDataFrame(rows, "key string, source string, size long, p double").selectExpr("key AS row_id", "*")
+    chosen = mixing.rounded(shares).where("extra").join(shares, "row_id").groupBy("size").count().collect()
+    assert len(chosen) == 12 and all(abs(r["count"] / 800 - 0.3) < 0.08 for r in chosen)
+
+
 def test_short_documents_make_up_for_a_long_one(spark):
     # Half of each source is wanted: 20,000 words, with or without the long document.
     rows = [(f"{s}-{i}", f"s{s}", 100 if i else 20_000, 0.5) for s in range(12) for i in range(201)]

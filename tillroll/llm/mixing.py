@@ -2,24 +2,33 @@
 
 Each source gets a target number of words. A document's expected number of
 copies is its source's target divided by the source's size; its whole part is
-certain and the rest a probability. Rows are drawn by systematic sampling, size
-class by size class from the longest documents down. What a class takes too much
-or too little changes the probability in the classes below it, so that short
-documents make up for long ones. Only ids and numbers are shuffled, never texts.
+certain and the rest a probability. Probabilities are rounded in pairs (pivotal
+sampling): two documents of a source pass words to each other at random until
+one of them is taken or left out, and the other meets the next. Small blocks do
+this on their own, and a tree of blocks combines what they leave open. The last
+document of a source may be a long one; others are then turned to make up for
+it. Only ids and numbers are shuffled, never texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import saved, with_position
 from tillroll.llm.words import word_count
+from tillroll.operators.prefix import in_ranges, with_running_total
 
 # Weights of the sources in order of their names, repeated as often as needed.
 WEIGHTS = (1, 2, 3)
 # No source and no document counts more than this many times.
 MOST_COPIES = 3
+# Rows that one block of the tree pairs.
+BLOCK = 64
+# What is kept of a row once it is taken or left out.
+WHOLE = ("place", "row_id", "size", "extra")
 
 
 def targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -52,78 +61,121 @@ def targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES)
     return weighted.select("source", "source_size", F.least(F.col("weight") * per_weight, limit).alias("target"))
 
 
-def _drawn(offset: Column) -> Column:
-    """Whether systematic sampling with ``share`` takes the row at ``position`` of the class that starts at ``first``."""
-    before = F.col("position") - F.col("first")
-    return F.floor(F.col("share") * (before + 1) + offset) > F.floor(F.col("share") * before + offset)
-
-
-def _draw_class(rows: DataFrame, group: DataFrame) -> DataFrame:
-    """``source, class, first, share, offset, taken``: how to draw one size class of each source, and its words.
+def _transfer(state: Column, row: Column) -> Column:
+    """Move words at random between the open row and ``row`` until one of them is whole; the other stays open.
 
-    The share is that of the words still wanted in those still open. Of a random
-    offset, the lowest and the highest, the first counts after which the smaller
-    rows can still meet the target, else the one that misses it least.
+    Both keep the words they hold together. The chances of the two directions
+    are such that each row's expected words stay as they were.
     """
-    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("wanted") / F.col("open")))
-    chance = F.shiftrightunsigned(F.xxhash64("source", "class"), 11) / float(1 << 53)
-    group = group.withColumn("share", share).withColumn("chance", chance)
-    offsets = [F.col("chance"), F.lit(0.0), F.lit(1 - 2.0**-20)]
-    taken = [F.sum(F.when(_drawn(x), F.col("size")).otherwise(0.0)).alias(f"taken_{i}") for i, x in enumerate(offsets)]
-    tried = rows.join(group, ["source", "class"]).groupBy(group.columns).agg(*taken)
-
-    def choice(i: int, offset: Column) -> Column:
-        words = F.col(f"taken_{i}")
-        left, below = F.col("wanted") - words, F.col("open") - F.col("words")
-        # Less than half a word is a rounding error.
-        missed = F.greatest(-left, left - below, F.lit(0.5))
-        return F.struct(missed.alias("missed"), F.lit(i).alias("place"), offset.alias("offset"), words.alias("taken"))
-
-    best = F.array_min(F.array(*(choice(i, x) for i, x in enumerate(offsets)))).alias("best")
-    return tried.select("source", "class", "first", "share", best).select(
-        "source", "class", "first", "share", "best.offset", "best.taken"
+    a, b = state["open"], row
+    held = a["held"] + b["held"]
+    to_a = F.least(a["size"] - a["held"], b["held"])
+    to_b = F.least(a["held"], b["size"] - b["held"])
+    rises = _chance(a["hash"], b["hash"]) * (to_a + to_b) < to_b
+    a_ends = F.when(rises, held >= a["size"]).otherwise(held <= b["size"])
+    # The row that gains ends full, or the one that loses ends empty.
+    extra = a_ends == rises
+    ended = F.when(a_ends, a).otherwise(b)
+    rest = F.when(a_ends, b).otherwise(a)
+    left = F.greatest(F.lit(0.0), held - F.when(extra, ended["size"]).otherwise(0.0))
+    whole = F.struct(*(ended[c].alias(c) for c in WHOLE[:-1]), extra.alias("extra"))
+    return F.struct(rest.withField("held", left).alias("open"), F.concat(state["whole"], F.array(whole)).alias("whole"))
+
+
+def _chance(*values: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
+def _paired(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows made whole, with ``extra``, and the one row of each source that stays open.
+
+    Blocks of ``BLOCK`` rows leave one open row each, and these form the blocks
+    of the next level, up to one block for each source.
+    """
+    row_id = rows.schema["row_id"].dataType.simpleString()
+    none = F.array().cast(f"array<struct<place:bigint,row_id:{row_id},size:double,extra:boolean>>")
+    most = rows.agg(F.max("place")).first()[0] or 0
+    whole, level = [], rows.withColumn("block", F.col("place"))
+    while True:
+        block = F.floor(F.col("block") / BLOCK).alias("block")
+        row = F.struct("place", "row_id", "size", "hash", "held")
+        blocks = level.groupBy("source", block).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        start = F.struct(F.col("rows")[0].alias("open"), none.alias("whole"))
+        state = F.aggregate(F.slice("rows", 2, BLOCK), start, _transfer)
+        done = saved(blocks.select("source", "block", state.alias("state")), "paired")
+        whole.append(done.select("source", F.inline("state.whole")))
+        level = done.select("source", "block", "state.open.*")
+        most //= BLOCK
+        if not most:
+            return reduce(DataFrame.unionByName, whole), level
+
+
+def _nearest_choice(last: DataFrame, whole: DataFrame) -> DataFrame:
+    """``source, row_id, extra, missing`` for the last open row of each source.
+
+    It ends full or empty by chance, unless the other rows can make up for only
+    one of the two. ``missing`` are the words that they have to add, or to give
+    up if negative.
+    """
+    sums = whole.groupBy("source").agg(
+        F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0.0)).alias("taken"), F.sum("size").alias("words")
     )
+    last = last.join(sums, "source", "left").na.fill(0.0, ["taken", "words"])
+    # Less than half a word is a rounding error.
+    if_full = F.greatest(F.col("size") - F.col("held") - F.col("taken"), F.lit(0.5))
+    if_empty = F.greatest(F.col("held") - (F.col("words") - F.col("taken")), F.lit(0.5))
+    by_chance = _chance(F.col("hash")) * F.col("size") < F.col("held")
+    extra = F.when(if_full == if_empty, by_chance).otherwise(if_full < if_empty)
+    last = last.withColumn("extra", extra)
+    missing = F.col("held") - F.when(F.col("extra"), F.col("size")).otherwise(0.0)
+    return last.select("source", "row_id", "extra", missing.alias("missing"))
+
+
+def _made_up(whole: DataFrame, last: DataFrame) -> DataFrame:
+    """``whole`` with as many rows turned from left out to taken, or back, as make up for the ``missing`` words."""
+    wanted = last.select("source", "missing")
+    turnable = whole.join(wanted, "source").where(F.col("extra") == (F.col("missing") < 0))
+    order = [F.col("source"), F.col("place")]
+    ranged = in_ranges(turnable.select("source", "place", "size", "missing"), *order)
+    running = with_running_total(ranged, order, "size", "upto")
+    before = running.groupBy("source").agg(F.min(F.col("upto") - F.col("size")).alias("before"))
+    near = F.col("upto") - F.col("before") - F.col("size") / 2 < F.abs("missing")
+    turned = saved(running.join(before, "source").where(near).select("source", "place", "size"), "turned")
+    # What is still missing is less than a row; the row nearest to it in size comes last.
+    moved = turned.groupBy("source").agg(F.sum("size").alias("moved"))
+    after = wanted.join(moved, "source", "left").na.fill(0.0, ["moved"])
+    after = after.select("source", (F.col("missing") - F.signum("missing") * F.col("moved")).alias("missing"))
+    places = turned.select("source", "place", F.lit(True).alias("turned"))
+    whole = whole.join(places, ["source", "place"], "left")
+    whole = whole.withColumn("extra", F.col("extra") != F.coalesce("turned", F.lit(False))).drop("turned")
+    whole = saved(whole, "whole")
+    miss = F.abs(F.col("size") - F.abs("missing"))
+    fitting = whole.join(after, "source").where((F.col("extra") == (F.col("missing") < 0)) & (miss < F.abs("missing")))
+    closing = fitting.groupBy("source").agg(F.min(F.struct(miss, "place")).getField("place").alias("closing"))
+    whole = whole.join(closing, "source", "left")
+    return whole.withColumn("extra", F.col("extra") != F.coalesce(F.col("place") == F.col("closing"), F.lit(False)))
 
 
 def rounded(shares: DataFrame) -> DataFrame:
     """``row_id, extra`` for ``row_id, key, source, size, p``: whether each row gets a copy.
 
-    All rows of a source have the same p, with 0 < p < 1. Per source, the sizes of
-    the rows chosen add up to the sum of p * size but for about the smallest row's
-    size, or as near as a row allows that is longer than all smaller ones
-    together. Sizes must be positive.
+    Needs 0 < p < 1 and positive sizes. Per source, the sizes of the rows chosen
+    add up to the sum of p * size but for about the smallest row's size, or as
+    near as a row allows that is longer than all others together.
     """
     rows = shares.select(
         F.struct("source").alias("source"),  # equal to itself even if the source is null
-        F.floor(F.log2("size")).alias("class"),
-        F.col("size").cast("double").alias("size"),
         F.xxhash64("key").alias("hash"),
+        F.col("size").cast("double").alias("size"),
+        (F.col("p") * F.col("size")).alias("held"),
         "row_id",
-        "p",
-    )
-    order = [F.col("source"), F.col("size").desc(), F.col("hash"), F.col("row_id")]
-    rows = saved(with_position(rows, *order).drop("hash"), "open")
-    groups = rows.groupBy("source", "class").agg(
-        F.min("position").alias("first"), F.sum("size").alias("words"), F.sum(F.col("p") * F.col("size")).alias("held")
     )
-    source = Window.partitionBy("source")
-    upwards = source.orderBy("class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    groups = groups.withColumn("open", F.sum("words").over(upwards)).withColumn("held", F.sum("held").over(source))
-    groups = saved(groups, "classes")
-    done = None
-    for (size_class,) in groups.select("class").distinct().orderBy(F.desc("class")).collect():
-        group = groups.where(F.col("class") == size_class)
-        if done is None:
-            group = group.withColumn("wanted", F.col("held"))
-        else:
-            before = done.groupBy("source").agg(F.sum("taken").alias("before"))
-            group = group.join(before, "source", "left")
-            group = group.withColumn("wanted", F.col("held") - F.coalesce("before", F.lit(0.0))).drop("before")
-        drawn = _draw_class(rows.where(F.col("class") == size_class), group)
-        done = saved(drawn if done is None else done.unionByName(drawn), "drawn")
-    if done is None:
-        return rows.select("row_id", F.lit(False).alias("extra"))
-    return rows.join(done, ["source", "class"]).select("row_id", _drawn(F.col("offset")).alias("extra"))
+    rows = saved(with_position(rows, F.col("source"), F.col("hash"), F.col("size"), F.col("row_id")), "open")
+    first = rows.groupBy("source").agg(F.min("position").alias("first"))
+    rows = rows.join(first, "source").withColumn("place", F.col("position") - F.col("first")).drop("position", "first")
+    whole, last = _paired(rows)
+    last = saved(_nearest_choice(last, whole), "last")
+    return _made_up(whole, last).select("row_id", "extra").unionByName(last.select("row_id", "extra"))
 
 
 def mixed(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
