@@ -1,5 +1,6 @@
 """Document operators against plain versions, on small made-up rows with odd cases."""
 
+import hashlib
 import math
 import os
 import re
@@ -203,6 +204,21 @@ def test_fingerprints_weigh_a_frequent_word_in_full(spark):
     assert abs(pair.select(fingerprints.likeness("a", "b")).first()[0] - 0.6) < 0.2
 
 
+def test_fingerprint_report_edits_each_text_with_the_next(spark, tmp_path):
+    rows = [(3 * i, text, "x") for i, text in enumerate(TEXTS)]
+    spark.createDataFrame(rows, "doc_id long, text string, word string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in fingerprints.fingerprint_report(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows)
+    for i, text in enumerate(TEXTS):
+        text, following, r = text or "", TEXTS[i - 1] or "", got[3 * i]
+        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        for near, other in ((r.near_edited, edited), (r.near_next, following)):
+            a, b = (Counter(re.findall(r"[^\x20\x09-\x0D]+", t)) for t in (text, other))
+            same = (a & b).total() / (a | b).total() if a or b else 1
+            assert abs(near - same) < 0.3 and (near == same or 0 < same < 1)
+
+
 def test_quality_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -1,11 +1,12 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a bag of words weighted by their counts. Each occurrence of a word
-is an element of its own: the word and the occurrence's number, from 1 to the
-count. For every sample, every element of the document draws a hash, and the
-element of the smallest one becomes the sample. Two documents agree in a sample
-with a probability equal to the generalised Jaccard similarity of their weights:
-the sum of the smaller counts divided by the sum of the larger ones.
+A document is a bag of words weighted by their counts. For every sample, each
+distinct word draws two gamma-distributed numbers and a uniform one, the same in
+every document. The first and the last cut the logarithms of all possible counts
+into steps; the word's count falls into one. The step and the second number give
+the word's value, and the smallest value becomes the sample. Two documents agree
+in a sample with a probability equal to the generalised Jaccard similarity of
+their counts: the sum of the smaller ones divided by the sum of the larger ones.
 
 Everything is column expressions. The words are counted and sampled where a
 document's text already lies after one shuffle by its id.
@@ -22,6 +23,25 @@ from tillroll.llm.storage import saved, with_position
 SAMPLES = 64
 
 
+def _uniform(bits: Column, first: int, width: int) -> Column:
+    """A number between 0 and 1, both excluded, from ``width`` bits of a hash."""
+    return (F.shiftrightunsigned(bits, first).bitwiseAND((1 << width) - 1) + F.lit(0.5)) / float(1 << width)
+
+
+def _value(sample: int) -> Column:
+    """The value of ``word`` in a sample, given its ``weight``; null without one.
+
+    Equal values mean the same word and step, as good as always.
+    """
+    one, two = F.xxhash64("word", F.lit(2 * sample)), F.xxhash64("word", F.lit(2 * sample + 1))
+    # The logarithm of a product of two uniform numbers is gamma-distributed, of shape 2.
+    width, shift = _uniform(one, 0, 21) * _uniform(one, 21, 21), _uniform(one, 42, 22)
+    # Most words occur once, which is step 0 whatever the width.
+    step = F.when(F.col("log_weight") == 0, 0).otherwise(F.floor(shift - F.col("log_weight") / F.ln(width)))
+    value = -F.ln(_uniform(two, 0, 32) * _uniform(two, 32, 32)) * F.pow(width, step - shift + 1)
+    return F.when(F.col("log_weight").isNotNull(), value)
+
+
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     """``keys`` and ``fingerprint`` for each row of ``keys, text``; the keys tell rows apart.
 
@@ -33,13 +53,12 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     words = texts.select(*keys, F.explode_outer(F.split(spaced, " ")).alias("word"))
     # The empty word between two spaces stays, without a weight, so that no text is lost.
     counted = words.groupBy(*keys, F.xxhash64("word").alias("word")).agg(F.sum(F.when(F.col("word") != "", 1)).alias("weight"))
-    numbered = counted.select(*keys, "word", F.explode_outer(F.sequence(F.lit(1).cast("long"), "weight")).alias("number"))
-    elements = numbered.select(*keys, "number", F.xxhash64("word", "number").alias("element"))
-    least = [F.min(F.xxhash64("element", F.lit(i))).alias(f"least_{i}") for i in range(SAMPLES)]
-    drawn = elements.groupBy(*keys).agg(F.count("number").alias("n_words"), *least)
-    # The lowest bits of the smallest hash are as good as random; the last one is set, as 0 means no words.
-    digits = [F.lpad(F.hex(F.col(f"least_{i}").bitwiseAND(0xFFFF).bitwiseOR(1)), 4, "0") for i in range(SAMPLES)]
-    fingerprint = F.when(F.col("n_words") > 0, F.concat(*digits)).otherwise("0000" * SAMPLES)
+    weighted = counted.select(*keys, "word", F.ln("weight").alias("log_weight"))
+    least = [F.min(_value(i)).alias(f"least_{i}") for i in range(SAMPLES)]
+    drawn = weighted.groupBy(*keys).agg(*least)
+    # The last bit is set, as 0 means no words.
+    digits = [F.lpad(F.hex(F.xxhash64(f"least_{i}").bitwiseAND(0xFFFF).bitwiseOR(1)), 4, "0") for i in range(SAMPLES)]
+    fingerprint = F.when(F.col("least_0").isNotNull(), F.concat(*digits)).otherwise("0000" * SAMPLES)
     return drawn.select(*keys, fingerprint.alias("fingerprint"))
 
 
