@@ -171,7 +171,8 @@ def rounded(shares: DataFrame) -> DataFrame:
         "row_id",
     )
     rows = saved(with_position(rows, F.col("source"), F.col("hash"), F.col("size"), F.col("row_id")), "open")
-    first = rows.groupBy("source").agg(F.min("position").alias("first"))
+    # Written, so that its size is known and the join need not bring all rows of a source together.
+    first = saved(rows.groupBy("source").agg(F.min("position").alias("first")), "first")
     rows = rows.join(first, "source").withColumn("place", F.col("position") - F.col("first")).drop("position", "first")
     whole, last = _paired(rows)
     last = saved(_nearest_choice(last, whole), "last")
