@@ -138,13 +138,15 @@ def _made_up(whole: DataFrame, last: DataFrame) -> DataFrame:
     order = [F.col("source"), F.col("place")]
     ranged = in_ranges(turnable.select("source", "place", "size", "missing"), *order)
     running = with_running_total(ranged, order, "size", "upto")
-    before = running.groupBy("source").agg(F.min(F.col("upto") - F.col("size")).alias("before"))
+    # Tables of one row per source are written, so that joins with them know their size.
+    before = saved(running.groupBy("source").agg(F.min(F.col("upto") - F.col("size")).alias("before")), "before")
     near = F.col("upto") - F.col("before") - F.col("size") / 2 < F.abs("missing")
     turned = saved(running.join(before, "source").where(near).select("source", "place", "size"), "turned")
     # What is still missing is less than a row; the row nearest to it in size comes last.
     moved = turned.groupBy("source").agg(F.sum("size").alias("moved"))
     after = wanted.join(moved, "source", "left").na.fill(0.0, ["moved"])
     after = after.select("source", (F.col("missing") - F.signum("missing") * F.col("moved")).alias("missing"))
+    after = saved(after, "after")
     places = turned.select("source", "place", F.lit(True).alias("turned"))
     whole = whole.join(places, ["source", "place"], "left")
     whole = whole.withColumn("extra", F.col("extra") != F.coalesce("turned", F.lit(False))).drop("turned")
@@ -152,7 +154,7 @@ def _made_up(whole: DataFrame, last: DataFrame) -> DataFrame:
     miss = F.abs(F.col("size") - F.abs("missing"))
     fitting = whole.join(after, "source").where((F.col("extra") == (F.col("missing") < 0)) & (miss < F.abs("missing")))
     closing = fitting.groupBy("source").agg(F.min(F.struct(miss, "place")).getField("place").alias("closing"))
-    whole = whole.join(closing, "source", "left")
+    whole = whole.join(saved(closing, "closing"), "source", "left")
     return whole.withColumn("extra", F.col("extra") != F.coalesce(F.col("place") == F.col("closing"), F.lit(False)))
 
 
