@@ -1,9 +1,12 @@
+import re
+
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillroll.operators import cleaning, marts, profiling, quality
+from tillroll.operators import cleaning, marts, profiling, quality, sales
 from tillroll.plans import marts as mart_jobs
 from tillroll.plans import reports
+from tillroll.sources.tables import Shop
 
 CASES = [
     (mart_jobs.clean_tables, cleaning.CLEAN_TABLES_SQL),
@@ -22,3 +25,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_dir, duck, job, sql):
     assert_matches_sql(job(spark, data_dir), duck, sql)
+
+
+def test_shoppers_dealt_over_salts_are_not_broadcast(spark, sf0001):
+    shop = Shop(spark, sf0001)
+    tables = [
+        marts.order_mart(shop.shoppers, shop.headers, shop.items),
+        sales.sales_table(shop.shoppers, shop.products, shop.headers, shop.items),
+    ]
+    for table in tables:
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"(\w+Join) \[customer_id#\d+, (?:cast\()?salt#", plan) == ["SortMergeJoin"]

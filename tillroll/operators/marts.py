@@ -39,6 +39,8 @@ def order_mart(shoppers: DataFrame, headers: DataFrame, items: DataFrame) -> Dat
         shoppers.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_SALTS - 1))))
+        # Spark sizes this side by the shoppers' file, before it grows by the salts; it must not be broadcast.
+        .hint("merge")
     )
     return orders.join(copies, ["customer_id", "salt"]).select(
         "order_id",

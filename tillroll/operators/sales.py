@@ -41,7 +41,8 @@ def sales_table(shoppers: DataFrame, products: DataFrame, headers: DataFrame, it
     accounts = shoppers.select("customer_id", "name", "country", "signup_date").withColumn("salt", F.explode(salts))
     orders = headers.select("order_id", "customer_id", "order_date", "status")
     orders = orders.withColumn("salt", F.pmod(F.xxhash64("order_id"), F.lit(CUSTOMER_SALTS)))
-    placed = orders.join(accounts, ["customer_id", "salt"])
+    # Spark sizes the accounts by their file, before they grow by the salts; they must not be broadcast.
+    placed = orders.join(accounts.hint("merge"), ["customer_id", "salt"])
     lines = items.select("order_item_id", "order_id", "product_id", "quantity", "price", line_revenue().alias("revenue"))
     listed = products.withColumnRenamed("price", "list_price")
     sold = lines.join(catalogue(listed, "product_name", "category", "list_price"), "product_id")

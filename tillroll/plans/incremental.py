@@ -72,7 +72,8 @@ def apply_to_both(spark: SparkSession, data_dir: str, base: str, since: str = MA
     touched = (
         former.union(orders).join(changed, "order_id", "left_semi").select("customer_id").distinct()
     ).checkpoint()
-    fresh = customer_mart(orders.join(touched, "customer_id", "left_semi"))
+    # A first large load can touch most customers, too many to broadcast.
+    fresh = customer_mart(orders.join(touched.hint("merge"), "customer_id", "left_semi"))
     keyed.write_changes(spark, f"{base}/customer_mart", fresh, ["customer_id"], touched)
 
 
