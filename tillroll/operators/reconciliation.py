@@ -21,12 +21,16 @@ def differences(records: DataFrame, table: DataFrame, feed: str) -> DataFrame:
     compare exactly, and null equals null.
     """
     key, *others = (name for name, _ in FEEDS[feed])
-    records, table = records.where(F.col(key).isNotNull()), table.where(F.col(key).isNotNull())
+    records = records.where(F.col(key).isNotNull())
+    # Only the rows with a landed key go through the comparison, each once.
+    table = table.select(key, *others).join(records.select(key).distinct(), key, "left_semi").distinct().checkpoint()
     place = ["source_file", "line_no"]
-    missing = records.join(table.select(key), key, "left_anti").select(
+    # Their size is known only by the files they come from, which is too small to choose a broadcast by.
+    present = table.select(key).hint("merge")
+    missing = records.join(present, key, "left_anti").select(
         *place, F.lit("missing").alias("issue"), F.lit(key).alias("column_name"), F.col(key).alias("landed_value")
     )
-    landed = records.join(table.select(key), key, "left_semi").select(*place, key, _values(others))
+    landed = records.join(present, key, "left_semi").select(*place, key, _values(others))
     stored = table.select(key, _values(others)).distinct().toDF("_key", "_name", "_value")
     same = (F.col(key) == F.col("_key")) & (F.col("column_name") == F.col("_name"))
     changed = landed.join(stored, same & F.col("landed_value").eqNullSafe(F.col("_value")), "left_anti")
