@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -106,6 +107,8 @@ def test_stream_dedup_order_items(spark, small_dir, small_duck):
         lambda src, o, c: jobs.start_dedup_order_items(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_items", 1000), o, c),
     )
     assert_matches_sql(jobs.read_dedup_order_items(spark, out), small_duck, DEDUP_SQL)
+    # Each batch is worked out and written once: the passed lines are the memory of their ids.
+    assert os.listdir(out) == ["lines"]
 
 
 def test_stream_order_status_state(spark, small_dir, small_duck):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import money, safe_ratio, utc_midnight
-from tillroll.operators.dims import bounded_broadcast
+from tillroll.operators.dims import MAX_BROADCAST_ROWS
 from tillroll.operators.lines import order_lines
 from tillroll.plans import keyed
 from tillroll.sources import landing as ld
@@ -108,15 +108,14 @@ def _dedup_batch(out: str):
             .agg(first)
             .select("order_item_id", "f.order_id", "f.product_id", "f.quantity", "f.price", "f.ingested_at")
         )
-        seen = read_batches(spark, f"{out}/seen", "order_item_id string", before=batch_id)
-        # A micro-batch is small: broadcast its ids and scan the history against
-        # them, so the history is never shuffled (bounded_broadcast checks the size).
-        ids = bounded_broadcast(keyed.select("order_item_id"))
-        already = seen.join(ids, "order_item_id", "left_semi")
-        fresh = keyed.join(already, "order_item_id", "left_anti")
+        seen = read_batches(spark, f"{out}/lines", ITEM_SCHEMA, before=batch_id).select("order_item_id")
+        # The ids of a small batch are broadcast to the history, which then is not shuffled.
+        ids = batch.select("order_item_id")
+        if ids.count() <= MAX_BROADCAST_ROWS:
+            seen = seen.join(F.broadcast(ids), "order_item_id", "left_semi")
+        fresh = keyed.join(seen, "order_item_id", "left_anti")
         passing = fresh.unionByName(batch.where(F.col("order_item_id").isNull()).select(*ITEM_COLUMNS))
         write_batch(passing, f"{out}/lines", batch_id)
-        write_batch(fresh.select("order_item_id"), f"{out}/seen", batch_id)
 
     return sink
 
@@ -124,8 +123,8 @@ def _dedup_batch(out: str):
 def start_dedup_order_items(items: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Pass each line id once: the first version to arrive; rows without an id always pass.
 
-    Seen ids are kept in a table partitioned by batch, so the memory of seen
-    ids survives restarts and grows on storage, not in the state store.
+    The lines that passed are partitioned by batch and are the memory of seen
+    ids, which so survives restarts and grows on storage, not in the state store.
     """
     return _start(items.writeStream.foreachBatch(_dedup_batch(out)), checkpoint)
 
