@@ -4,7 +4,9 @@ A document is a bag of words weighted by their counts. For every sample, each
 distinct word draws two gamma-distributed numbers and a uniform one, the same in
 every document. The first and the last cut the logarithms of all possible counts
 into steps; the word's count falls into one. The step and the second number give
-the word's value, and the smallest value becomes the sample. Two documents agree
+the word's value, and the smallest value becomes the sample. The numbers are drawn
+by way of the value that a single occurrence has, which is all that most words
+need. Two documents agree
 in a sample with a probability equal to the generalised Jaccard similarity of
 their counts: the sum of the smaller ones divided by the sum of the larger ones.
 
@@ -29,17 +31,24 @@ def _uniform(bits: Column, first: int, width: int) -> Column:
 
 
 def _value(sample: int) -> Column:
-    """The value of ``word`` in a sample, given its ``weight``; null without one.
+    """The value of ``word`` in a sample, given its ``log_weight``; null without one.
 
-    Equal values mean the same word and step, as good as always.
+    But for rounding, equal values mean the same word and step, as good as always.
     """
-    one, two = F.xxhash64("word", F.lit(2 * sample)), F.xxhash64("word", F.lit(2 * sample + 1))
-    # The logarithm of a product of two uniform numbers is gamma-distributed, of shape 2.
-    width, shift = _uniform(one, 0, 21) * _uniform(one, 21, 21), _uniform(one, 42, 22)
-    # Most words occur once, which is step 0 whatever the width.
-    step = F.when(F.col("log_weight") == 0, 0).otherwise(F.floor(shift - F.col("log_weight") / F.ln(width)))
-    value = -F.ln(_uniform(two, 0, 32) * _uniform(two, 32, 32)) * F.pow(width, step - shift + 1)
-    return F.when(F.col("log_weight").isNotNull(), value)
+    # The value of a word that occurs once is exponentially distributed. Its distribution function
+    # keeps the order of values and is a plain uniform number, so such a word needs no logarithm.
+    once = _uniform(F.xxhash64("word", F.lit(2 * sample)), 11, 52)
+    exponential = -F.log1p(-once)
+    # Given that value, the lower end of step 0 is uniform below 1 and the upper end exceeds 1 by an
+    # exponential number over the value. The step's width, the logarithm of their ratio, and the value
+    # times the upper end are then two independent gamma-distributed numbers, of shape 2.
+    more = F.xxhash64("word", F.lit(2 * sample + 1))
+    lower = F.ln(_uniform(more, 0, 32))
+    width = F.log1p(-F.ln(_uniform(more, 32, 32)) / exponential) - lower
+    above = F.col("log_weight") - lower
+    # What lies above the lower end, in whole steps.
+    steps = above - above % width
+    return F.when(F.col("log_weight") > 0, -F.expm1(-exponential * F.exp(-steps))).when(F.col("log_weight") == 0, once)
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
@@ -56,8 +65,8 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     weighted = counted.select(*keys, "word", F.ln("weight").alias("log_weight"))
     least = [F.min(_value(i)).alias(f"least_{i}") for i in range(SAMPLES)]
     drawn = weighted.groupBy(*keys).agg(*least)
-    # The last bit is set, as 0 means no words.
-    digits = [F.lpad(F.hex(F.xxhash64(f"least_{i}").bitwiseAND(0xFFFF).bitwiseOR(1)), 4, "0") for i in range(SAMPLES)]
+    # Single precision drops what rounding may add. The last bit is set, as 0 means no words.
+    digits = [F.lpad(F.hex(F.xxhash64(F.col(f"least_{i}").cast("float")).bitwiseAND(0xFFFF).bitwiseOR(1)), 4, "0") for i in range(SAMPLES)]
     fingerprint = F.when(F.col("least_0").isNotNull(), F.concat(*digits)).otherwise("0000" * SAMPLES)
     return drawn.select(*keys, fingerprint.alias("fingerprint"))
 
