@@ -112,3 +112,14 @@ def test_upsert_landing_orders_matches_plain_read(spark, data_dir):
     assert_same_rows(got, expected)
     again = rows_of_spark(jobs.upsert_landing_orders(spark, data_dir, base))
     assert_same_rows(again, expected)
+
+
+def test_parsing_is_spread_over_all_cores(spark):
+    # Made-up lines: few bytes, which the join's shuffle would leave to a single task.
+    cores = spark.sparkContext.defaultParallelism
+    lines = spark.range(1, 1001).selectExpr(
+        "concat('landing/customers/2025-01-01/', id % 5, '.csv') AS source_file", "id AS line_no",
+        "'C1,A,a@example.com,UK,2025-01-01' AS line", "timestamp'2025-01-02' AS received_at",
+    )
+    parsed = ld.parse_feed(lines.repartition(2 * cores).hint("merge"), "customers")
+    assert parsed.rdd.getNumPartitions() >= cores

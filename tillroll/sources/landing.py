@@ -129,10 +129,10 @@ def parse_feed(landing: DataFrame, feed: str) -> DataFrame:
     heads = deliveries(rows)
     text = strip_cr(F.col("line"))
     data = rows.where(F.col("line_no") > 1).join(heads, ["source_file", "received_at"])
+    # Parsing costs far more than its bytes suggest. A few large landing files arrive as few splits, and
+    # adaptive execution merges what the join shuffles into few tasks; spread the parsing.
     parallelism = landing.sparkSession.sparkContext.defaultParallelism
-    if landing.rdd.getNumPartitions() < parallelism:
-        # A few large landing files arrive as few splits; spread the parsing.
-        data = data.repartition(parallelism)
+    data = data.repartition(max(landing.rdd.getNumPartitions(), parallelism))
     # Each line is tokenised once; the typed columns below only index into the tokens.
     data = data.where(
         (F.trim(text) != "") & (F.regexp_replace(text, f"^{_BOM}", "") != F.col("header"))

@@ -295,7 +295,7 @@ def _landing_batch(out: str, feed: str):
         )
         parsed = ld.parse_feed(rows, feed).where(~F.col("redelivery")).join(
             first_seen, ["source_file", "received_at"], "left_semi"
-        )
+        ).persist()
         accepted = parsed.where(F.col("reason").isNull()).select(
             "source_file", "line_no", *[n for n, _ in ld.FEEDS[feed]]
         )
@@ -304,6 +304,7 @@ def _landing_batch(out: str, feed: str):
         )
         write_batch(accepted, f"{out}/loaded", batch_id)
         write_batch(rejected, f"{out}/quarantine", batch_id)
+        parsed.unpersist()
         write_batch(rows.select("source_file", "received_at").distinct(), f"{out}/deliveries", batch_id)
 
     return sink
