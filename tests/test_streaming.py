@@ -134,6 +134,45 @@ def test_stream_hourly_status_changes(spark, small_dir, small_duck):
     assert all(current[(r[0], r[1])] == r[2] for r in final)
 
 
+def test_hourly_status_changes_count_once_whatever_other_events_say(spark, tmp_path):
+    """Neither restarts, copies nor an event stamped in the future change what is counted, and no state is kept."""
+    # Events made up for this test: id, status, update time, time of receipt.
+    deliveries = [
+        [(9, "LATE", "2025-01-01 00:10:00", "2025-01-05 00:00:00")],
+        [
+            (1, "PLACED", "2025-01-05 10:10:00", "2025-01-05 10:20:00"),
+            (2, "PLACED", "2025-02-20 10:00:00", "2025-01-05 10:30:00"),
+        ],
+        [
+            (1, "PLACED", "2025-01-05 10:10:00", "2025-01-05 10:20:00"),
+            (3, "PLACED", "2025-01-05 10:59:59", "2025-01-07 11:00:00"),
+            (4, None, "2025-01-05 10:00:00", "2025-01-07 11:00:00"),
+            (5, "PLACED", "2025-01-05 10:00:00", "2025-01-07 11:00:01"),
+        ],
+        [(6, "SHIPPED", "2025-01-09 08:00:00", "2025-01-09 09:00:00")],
+        [(7, "SHIPPED", "2025-01-09 08:30:00", "2025-01-09 09:30:00")],
+    ]
+    src, out, ckpt = (str(tmp_path / name) for name in ("src", "out", "ckpt"))
+    for number, rows in enumerate(deliveries):
+        events = spark.createDataFrame(rows, "event_id bigint, status string, updated_at string, received_at string")
+        events.selectExpr(
+            "event_id", "'o' AS order_id", "status", "timestamp(updated_at) AS updated_at",
+            "timestamp(received_at) AS received_at",
+        ).write.parquet(f"{src}/{number}")
+        _run(jobs.start_hourly_status_changes(jobs.read_stream(spark, f"{src}/*/*.parquet", "order_updates", 1000), out, ckpt))
+
+    def found(df):
+        return {(r[0], r[1], r[2]) for r in df.selectExpr("string(window_start)", "status", "events").collect()}
+
+    closed = {("2025-01-05 10:00:00", "PLACED", 2), ("2025-01-05 10:00:00", None, 1)}
+    still_open = {("2025-02-20 10:00:00", "PLACED", 1), ("2025-01-09 08:00:00", "SHIPPED", 2)}
+    assert found(jobs.read_hourly_status_changes(spark, out)) == closed | still_open
+    assert found(jobs.read_final_hours(spark, out)) == closed
+    assert jobs.read_final_hours(spark, out).count() == len(closed)
+    # A state store per shuffle partition would have to be loaded and stored by every batch.
+    assert not list((tmp_path / "ckpt").rglob("state"))
+
+
 def test_stream_daily_revenue_late_cutoff(spark, small_dir, small_duck):
     shop = Shop(spark, small_dir)
     out = _replayed(

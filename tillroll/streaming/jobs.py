@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.columns import money, safe_ratio, utc_midnight
-from tillroll.operators.dims import MAX_BROADCAST_ROWS
+from tillroll.operators.dims import MAX_BROADCAST_ROWS, join_null_safe
 from tillroll.operators.lines import order_lines
 from tillroll.plans import keyed
 from tillroll.sources import landing as ld
@@ -164,42 +164,51 @@ def read_order_status_state(spark: SparkSession, out: str) -> DataFrame:
 # Hourly status changes ---------------------------------------------------------
 
 HOURLY_KEYS = ["window_start", "status"]
+HOURLY_EVENTS_SCHEMA = "event_id bigint, window_start timestamp, status string"
+FINAL_HOURS_SCHEMA = "window_start timestamp, status string, events bigint"
 
 
-def start_hourly_status_changes(
-    updates: DataFrame, out: str, checkpoint: str
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Distinct events per (hour of update time, status), admitting events received up to 48 h late.
+def _hourly_batch(out: str):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        admitted = F.col("received_at") <= F.col("w.end") + F.expr("INTERVAL 48 HOURS")
+        # Times pass through Python as numbers, which no time zone of the machine can change.
+        earliest, received_until = (
+            F.timestamp_micros(F.lit(micros).cast("bigint"))
+            for micros in batch.agg(
+                F.min(F.when(admitted, F.unix_micros("w.start"))), F.max(F.unix_micros("received_at"))
+            ).first()
+        )
+        events = batch.where(admitted).select("event_id", F.col("w.start").alias("window_start"), "status")
+        write_batch(events, f"{out}/events", batch_id)
+        # Hours before the batch's first one keep their counts, so their events are not counted again.
+        recent = read_batches(spark, f"{out}/events", HOURLY_EVENTS_SCHEMA, before=batch_id + 1).where(
+            F.col("window_start") >= earliest
+        )
+        counts = recent.groupBy(*HOURLY_KEYS).agg(F.count_distinct("event_id").alias("events"))
+        keyed.write_changes(spark, f"{out}/hourly_changes", counts, HOURLY_KEYS)
+        closed = read_hourly_status_changes(spark, out).where(
+            F.col("window_start") + F.expr("INTERVAL 50 HOURS") <= received_until
+        )
+        done = read_batches(spark, f"{out}/final", FINAL_HOURS_SCHEMA, before=batch_id).select(*HOURLY_KEYS)
+        write_batch(join_null_safe(closed, done, HOURLY_KEYS, "left_anti"), f"{out}/final", batch_id)
 
-    Admission is decided per event (received no later than 48 hours after its
-    hour ends); a watermark one hour wider bounds the state. Two queries share
-    the aggregation: one keeps the current counts of every window up to date,
-    the other (append mode) emits each window once, when the watermark has
-    passed its lateness limit and its counts can no longer change.
-    ``checkpoint`` gets one sub-folder per query.
-    """
-    window = F.window("updated_at", "1 hour")
-    admitted = (
-        updates.withWatermark("updated_at", "49 hours")
-        .withColumn("w", window)
-        .where(F.col("received_at") <= F.col("w.end") + F.expr("INTERVAL 48 HOURS"))
-        .select("event_id", "status", "w")
-        .dropDuplicates(["event_id", "w"])
-    )
-    counts = admitted.groupBy(F.col("w").alias("w"), "status").agg(F.count(F.lit(1)).alias("events"))
-    rows = counts.select(F.col("w.start").alias("window_start"), "status", "events")
-    current = _start(
-        rows.writeStream.outputMode("update").foreachBatch(
-            _keep_current(f"{out}/hourly_changes", HOURLY_KEYS)
-        ),
-        f"{checkpoint}/current",
-    )
+    return sink
 
-    def emit_final(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/final", batch_id)
 
-    final = _start(rows.writeStream.outputMode("append").foreachBatch(emit_final), f"{checkpoint}/final")
-    return current, final
+def start_hourly_status_changes(updates: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Distinct events per (hour of update time, status), admitting events received up to 48 h late.
+
+    Admission is decided per event: received no later than 48 hours after its
+    hour ends. Admitted events are stored by batch and are the memory of seen
+    ids. Each batch counts the hours from its earliest one on anew, which are
+    few, as older events are too late; the job keeps no streaming state. Events
+    arrive in the order in which they were received, so an hour's counts can no
+    longer change once the stream has passed its lateness limit. One hour later,
+    to allow for some disorder, they are recorded in ``final``, once.
+    """
+    hours = updates.select("event_id", "status", "received_at", F.window("updated_at", "1 hour").alias("w"))
+    return _start(hours.writeStream.foreachBatch(_hourly_batch(out)), checkpoint)
 
 
 def read_hourly_status_changes(spark: SparkSession, out: str) -> DataFrame:
@@ -209,7 +218,7 @@ def read_hourly_status_changes(spark: SparkSession, out: str) -> DataFrame:
 
 def read_final_hours(spark: SparkSession, out: str) -> DataFrame:
     """Windows already past their lateness limit, each emitted once with its final counts."""
-    return read_batches(spark, f"{out}/final", "window_start timestamp, status string, events bigint")
+    return read_batches(spark, f"{out}/final", FINAL_HOURS_SCHEMA)
 
 
 # Daily revenue with a lateness cutoff ------------------------------------------
